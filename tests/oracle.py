@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["developments", "parking_turnover", "cafes", "bars", "dwellings", "car_parks", "establishments",
@@ -24,6 +25,8 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
