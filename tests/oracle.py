@@ -30,7 +30,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits)
+        return float(f"{v:.{digits}g}")
     if isinstance(v, dict):
         return tuple((k, _norm(x, digits)) for k, x in v.items())
     if hasattr(v, "asDict"):
@@ -51,7 +51,7 @@ def rows_of(pdf: pd.DataFrame, digits: int) -> list[tuple]:
     return sorted(out, key=repr)
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 9) -> None:
+def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 12) -> None:
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     a, b = rows_of(got, digits), rows_of(expected, digits)
