@@ -156,8 +156,9 @@ def snapshot_scan_from_tables(spark: SparkSession, tables_dir: str, day: str = "
 
 
 def snapshot_refresh_run(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    from blockstats.session import fresh_path
     return snapshot_refresh(spark, developments_table(spark, tables_dir),
-                            store or work_path(spark, "monitor", "refresh"))
+                            store or fresh_path(spark, "monitor", "refresh"))
 
 
 def developments_latest_upsert_from_tables(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

@@ -383,3 +383,9 @@ WHERE marker_year IS NOT NULL AND whour BETWEEN 0 AND 167
   AND whour = (isodow(arrival_time) - 1) * 24 + hour(arrival_time)
   AND (departure_time IS NULL OR departure_time >= arrival_time)
 """
+
+STREAM_EVENT_DEDUP_SQL = """
+SELECT DISTINCT event_id, street_marker, marker_year, whour, count, arrival_time, departure_time, in_violation,
+       area, sign
+FROM parking_turnover
+"""
