@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -27,6 +28,11 @@ def _norm(v, digits: int):
         return None
     if isinstance(v, np.generic):
         v = v.item()
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        v = v.to_pydatetime() if isinstance(v, pd.Timestamp) else v
+        return v.date().isoformat() if v.time() == datetime.time(0) else v.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None
