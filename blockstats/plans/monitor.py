@@ -6,12 +6,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from blockstats.session import work_path
-from blockstats.sources.tables import DECLARED_COLUMNS, DEVELOPMENT_COLUMNS, read_table
+from blockstats.sources.tables import DEVELOPMENT_COLUMNS, declared_schema, read_table
 
-DEVELOPMENT_SCHEMA = T.StructType.fromDDL(", ".join(f"{c} {t}" for c, t in DECLARED_COLUMNS["developments"].items()))
+DEVELOPMENT_SCHEMA = declared_schema("developments")
 # Columns a revision is detected on: everything but the row position and the copy's date.
 COMPARED_COLUMNS = [c for c in DEVELOPMENT_COLUMNS if c not in ("source_row", "snapshot")]
 LATEST_COLUMNS = [*DEVELOPMENT_COLUMNS, "first_snapshot", "withdrawn"]

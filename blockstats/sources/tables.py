@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 GEOMETRY = "array<array<array<struct<x:double,y:double>>>>"
 
@@ -39,6 +40,19 @@ DEVELOPMENT_COLUMNS = list(DECLARED_COLUMNS["developments"])
 TURNOVER_COLUMNS = list(DECLARED_COLUMNS["parking_turnover"])
 
 
+_POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
+_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "double": T.DoubleType(),
+    "boolean": T.BooleanType(), "timestamp_ntz": T.TimestampNTZType(),
+    GEOMETRY: T.ArrayType(T.ArrayType(T.ArrayType(_POINT))),
+}
+
+
+def declared_schema(name: str) -> T.StructType:
+    """The declared columns of a raw table as a Spark schema (no session needed)."""
+    return T.StructType([T.StructField(c, _TYPES[t]) for c, t in DECLARED_COLUMNS[name].items()])
+
+
 class MissingColumnsError(ValueError):
     """A table lacks columns that its declaration requires."""
 
