@@ -41,12 +41,14 @@ def csv_sink(df: DataFrame, path: str, order_by: Sequence[str] | None = None, ro
     """Writes ``df`` as CSV text at ``path``, replacing any earlier copy.
 
     With ``row_names`` the rows are numbered 1..n in ``order_by`` order (distributed numbering)
-    and the header's first field is empty. Lines are built JVM-side and sorted on their keys,
-    with the header as the first key; with ``single_file`` the sorted lines are coalesced into
-    one part file after the sort, which keeps the order, and otherwise each range of the order
-    is written by its own task, in part-file order.
+    and the header's first field is empty. Lines are built JVM-side and handed to Spark's CSV
+    writer as one opaque column named by the header line, so every part file starts with the
+    header and each part reads on its own. Rows are range-partitioned and sorted on the order.
+    ``single_file`` merges the sorted ranges into one file: meant for the bounded block-year
+    exports that analysts take as one file. Without it each range of the order is written in
+    parallel as its own headed part file, in part-file order, which is the form for exports that
+    grow with the data.
     """
-    spark = df.sparkSession
     order = list(order_by or [])
     header_fields = [_quoted(c) for c in df.columns]
     body = df
@@ -56,16 +58,16 @@ def csv_sink(df: DataFrame, path: str, order_by: Sequence[str] | None = None, ro
         body = row_numbers(df, order, "_row")
         header_fields = ['""', *header_fields]
         order = ["_row"]
-    line = F.concat_ws(",", *[_field(f.name, f.dataType) for f in body.schema.fields]).alias("value")
-    keyed = body.select(line, F.lit(1).alias("_k"), *[F.col(c) for c in order])
-    header = spark.createDataFrame([(",".join(header_fields),)], "value string").withColumn("_k", F.lit(0))
-    for c in order:
-        header = header.withColumn(c, F.lit(None).cast(body.schema[c].dataType))
-    ordered = header.unionByName(keyed).orderBy("_k", *[F.col(c).asc_nulls_last() for c in order])
-    out = ordered.select("value")
+    line = F.concat_ws(",", *[_field(f.name, f.dataType) for f in body.schema.fields])
+    if order:
+        body = body.orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    out = body.select(line.alias(",".join(header_fields)))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    (out.write.mode("overwrite")
+     .option("header", True).option("sep", "\u0001").option("quote", "").option("escapeQuotes", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return path
 
 
