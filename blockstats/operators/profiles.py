@@ -24,8 +24,13 @@ def valid_slots(events: DataFrame, entity: str = "marker_year", slot: str = "who
 
 
 def distinct_events(events: DataFrame, columns: Sequence[str], key: str = "event_id") -> DataFrame:
-    """One row per ``key`` (repeated deliveries are exact copies), keeping ``columns``."""
-    return events.select(key, *[c for c in columns if c != key]).dropDuplicates([key])
+    """One row per ``key``, keeping ``columns``.
+
+    Repeated deliveries of an event are exact copies, so distinct whole rows are distinct keys.
+    Grouping on every kept column runs as a hash aggregate with map-side combining; a
+    keep-one-per-key deduplication would sort every row to pick a first value.
+    """
+    return events.select(key, *[c for c in columns if c != key]).distinct()
 
 
 def hour_cells(events: DataFrame, entity: str = "marker_year", slot: str = "whour", weight: str | None = None,

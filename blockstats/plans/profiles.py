@@ -53,8 +53,9 @@ def feed_problems():
 
 
 def ingest_feed(events: DataFrame) -> DataFrame:
-    """Each event once (repeated deliveries dropped), tagged with ``problems`` (empty when valid)."""
-    return events.dropDuplicates(["event_id"]).withColumn("problems", feed_problems())
+    """Each event once (repeated deliveries are exact copies, dropped as repeated rows), tagged with
+    ``problems`` (empty when valid)."""
+    return events.distinct().withColumn("problems", feed_problems())
 
 
 def valid_events(tagged: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def sensor_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     events keep their reasons. Returns the valid events with their source columns.
     """
     events = read_table(spark, tables_dir, "parking_turnover")
-    tagged = events.select(*TURNOVER_COLUMNS).dropDuplicates(["event_id"])
+    tagged = events.select(*TURNOVER_COLUMNS).distinct()
     tagged = tagged.withColumn("problems", feed_problems()).withColumn(
         "status", F.when(F.size("problems") == 0, F.lit("valid")).otherwise(F.lit("quarantine")))
     out = out_dir or work_path(spark, "sensor_feed")
