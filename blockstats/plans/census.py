@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockstats.functions import category_slug, composite_key, strict_sum, strict_sum_where
@@ -179,6 +179,42 @@ def _cleaned_keys(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
+# Measures of the year-on-year change table: (table, value column, output name).
+CHANGE_MEASURES = [("dwellings", "dwelling_number", "dwellings"), ("car_parks", "parking_spaces", "parking_spaces"),
+                   ("cafes", "number_of_seats", "cafe_seats")]
+
+
+def block_year_change(tables: dict[str, DataFrame]) -> DataFrame:
+    """Dwellings, off-street parking spaces and cafe seats per block and census year, each with its
+    change since the block's previous census year, to show where supply grew.
+
+    Totals cover every type (missing values add nothing; all missing gives a missing total). A
+    block-year is present when any of the three tables lists it. The previous year is the block's
+    nearest earlier census year in that union; changes are missing on a block's first year or
+    when either total is missing. Each total is one partially combined aggregate; the union is a
+    full join on the two keys and the comparison a window per block, whose rows are bounded by the
+    number of census years.
+    """
+    parts = []
+    for table, value, name in CHANGE_MEASURES:
+        df = _not_block_zero(tables[table]).where(F.col("census_year").isNotNull())
+        parts.append(df.groupBy(*KEYS).agg(F.sum(value).alias(name)))
+    joined = parts[0]
+    for part in parts[1:]:
+        joined = joined.join(part, KEYS, "full")
+    w = Window.partitionBy("block_id").orderBy("census_year")
+    changes = []
+    for _, _, name in CHANGE_MEASURES:
+        changes += [F.col(name), (F.col(name) - F.lag(name).over(w)).alias(f"{name}_change")]
+    return joined.select(*KEYS, F.lag("census_year").over(w).alias("previous_year"), *changes)
+
+
+def block_year_change_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = {table: read_table(spark, tables_dir, table, ["block_id", "census_year", value])
+              for table, value, _ in CHANGE_MEASURES}
+    return block_year_change(tables)
+
+
 def census_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The six census tables, with required columns checked on read."""
     out = {name: read_table(spark, tables_dir, name, cols) for name, cols in REQUIRED.items()}
@@ -329,3 +365,21 @@ def _panel_sql(join: str) -> str:
 CENSUS_PANEL_SQL = _panel_sql("LEFT")
 CENSUS_PANEL_UNANCHORED_SQL = _panel_sql("FULL OUTER")
 CENSUS_EXTRACT_SQL = f"SELECT * FROM ({CENSUS_PANEL_SQL}) p WHERE census_year > 2012 AND census_year < 2020"
+
+BLOCK_YEAR_CHANGE_SQL = """
+WITH d AS (SELECT block_id, census_year, CAST(sum(dwelling_number) AS BIGINT) AS dwellings FROM dwellings
+           WHERE block_id <> 0 AND census_year IS NOT NULL GROUP BY 1, 2),
+     p AS (SELECT block_id, census_year, CAST(sum(parking_spaces) AS BIGINT) AS parking_spaces FROM car_parks
+           WHERE block_id <> 0 AND census_year IS NOT NULL GROUP BY 1, 2),
+     c AS (SELECT block_id, census_year, CAST(sum(number_of_seats) AS BIGINT) AS cafe_seats FROM cafes
+           WHERE block_id <> 0 AND census_year IS NOT NULL GROUP BY 1, 2),
+     j AS (SELECT * FROM d FULL OUTER JOIN p USING (block_id, census_year)
+                          FULL OUTER JOIN c USING (block_id, census_year))
+SELECT block_id, census_year,
+       lag(census_year) OVER w AS previous_year,
+       dwellings, dwellings - lag(dwellings) OVER w AS dwellings_change,
+       parking_spaces, parking_spaces - lag(parking_spaces) OVER w AS parking_spaces_change,
+       cafe_seats, cafe_seats - lag(cafe_seats) OVER w AS cafe_seats_change
+FROM j
+WINDOW w AS (PARTITION BY block_id ORDER BY census_year)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockstats.functions import composite_key, ratio, recode_zone
@@ -207,6 +207,27 @@ def dwelling_mix_by_zone_year(projects: DataFrame) -> DataFrame:
     return g.select("year_completed", "zone", "projects", F.col("_t").alias("total_dwellings"), *_mix_ratios())
 
 
+def zone_bays_share(projects: DataFrame) -> DataFrame:
+    """Car bays built per zone and completion year (2013-2019), split residential against
+    non-residential, with the zone's share of all bays built that year.
+
+    One grouped pass over the projects (partial aggregation, one shuffle); the year totals are a
+    window over the grouped rows, which number zones x years.
+    """
+    res = F.col("total_dwellings") > 0
+    g = (
+        projects.where(_in_study_years())
+        .groupBy("year_completed", F.col("clue_small_area").alias("zone"))
+        .agg(F.coalesce(F.sum(F.when(res, F.col("car_spaces"))), F.lit(0).cast("bigint")).alias("residential_bays"),
+             F.coalesce(F.sum(F.when(~res, F.col("car_spaces"))), F.lit(0).cast("bigint")).alias("non_residential_bays"))
+        .withColumn("total_bays", F.col("residential_bays") + F.col("non_residential_bays"))
+    )
+    year_total = F.sum("total_bays").over(Window.partitionBy("year_completed"))
+    return g.select("year_completed", "zone", "residential_bays", "non_residential_bays", "total_bays",
+                    ratio("residential_bays", "total_bays").alias("residential_share"),
+                    ratio(F.col("total_bays"), year_total).alias("share_of_year"))
+
+
 # --- jobs over a folder of tables ---------------------------------------------------------
 
 def projects_from_tables(spark: SparkSession, tables_dir: str, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
@@ -217,6 +238,10 @@ def clean_developments_from_tables(spark: SparkSession, tables_dir: str) -> Data
     return projects_from_tables(spark, tables_dir)
 
 
+def zone_bays_share_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_bays_share(projects_from_tables(spark, tables_dir))
+
+
 def parking_analysis_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parking_analysis(projects_from_tables(spark, tables_dir))
 
@@ -412,3 +437,21 @@ SELECT snapshot, year_completed, block_id, ev_clue_small_area,
        CAST(b AS DOUBLE) / CAST(t AS DOUBLE) AS ev_bike_per_dwelling
 FROM g
 """
+
+ZONE_BAYS_SHARE_SQL = f"""
+WITH g AS (
+  SELECT year_completed, clue_small_area AS zone,
+         CAST(coalesce(sum(CASE WHEN total_dwellings > 0 THEN car_spaces END), 0) AS BIGINT) AS residential_bays,
+         CAST(coalesce(sum(CASE WHEN total_dwellings <= 0 THEN car_spaces END), 0) AS BIGINT) AS non_residential_bays
+  FROM ({CLEAN_DEVELOPMENTS_SQL}) p
+  WHERE year_completed > 2012 AND year_completed < 2020
+  GROUP BY 1, 2)
+SELECT year_completed, zone, residential_bays, non_residential_bays,
+       residential_bays + non_residential_bays AS total_bays,
+       CASE WHEN residential_bays + non_residential_bays <> 0
+            THEN CAST(residential_bays AS DOUBLE) / (residential_bays + non_residential_bays) END AS residential_share,
+       CASE WHEN sum(residential_bays + non_residential_bays) OVER (PARTITION BY year_completed) <> 0
+            THEN CAST(residential_bays + non_residential_bays AS DOUBLE)
+                 / sum(residential_bays + non_residential_bays) OVER (PARTITION BY year_completed) END AS share_of_year
+FROM g
+"""

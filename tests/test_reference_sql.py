@@ -20,6 +20,7 @@ CASES = {
     "residential_bays": (dev.residential_bays_from_tables, dev.RESIDENTIAL_BAYS_SQL),
     "non_residential_bays": (dev.non_residential_bays_from_tables, dev.NON_RESIDENTIAL_BAYS_SQL),
     "bays_balance": (dev.bays_balance_from_tables, dev.BAYS_BALANCE_SQL),
+    "zone_bays_share": (dev.zone_bays_share_from_tables, dev.ZONE_BAYS_SHARE_SQL),
     "development_points": (dev.development_points_from_tables, dev.DEVELOPMENT_POINTS_SQL),
     "points_by_year": (dev.points_by_year_from_tables, dev.POINTS_BY_YEAR_SQL),
     "points_by_zone": (dev.points_by_zone_from_tables, dev.POINTS_BY_ZONE_SQL),
@@ -36,6 +37,7 @@ CASES = {
     "census_panel": (census.census_panel_from_tables, census.CENSUS_PANEL_SQL),
     "census_panel_unanchored": (census.census_panel_unanchored_from_tables, census.CENSUS_PANEL_UNANCHORED_SQL),
     "census_extract": (census.census_extract_from_tables, census.CENSUS_EXTRACT_SQL),
+    "block_year_change": (census.block_year_change_from_tables, census.BLOCK_YEAR_CHANGE_SQL),
     "census_panel_run": (census.census_panel_run, census.CENSUS_PANEL_SQL),
     "sensor_feed_ingest": (profiles.sensor_feed_ingest, profiles.SENSOR_FEED_INGEST_SQL),
     "count_matrix": (profiles.count_matrix_from_tables, profiles.COUNT_MATRIX_SQL),
