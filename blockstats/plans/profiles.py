@@ -17,12 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockstats.functions import cluster_label, error_band
+from blockstats.functions import cluster_label, error_band, ratio
 from blockstats.operators.kmedoids import KMedoidsResult, kmedoids_fit, sampled_candidates
 from blockstats.operators.profiles import (
     HOURS_PER_WEEK,
     assign_to_medoids,
     count_matrix,
+    distinct_events,
     matrix_to_long,
 )
 from blockstats.operators.spline import fit_cyclic
@@ -158,6 +159,46 @@ def kmedoids_summary(profiles: DataFrame, medoids: Sequence[tuple[str, list[int]
     return kmedoids_cost(profiles, medoids).select("cluster_number", "medoid_marker_year", "members", "total_cost")
 
 
+# --- area-level usage ------------------------------------------------------------------------
+
+def area_key(c: str = "area"):
+    """Sensor area name compared without case or spacing variants."""
+    return F.lower(F.regexp_replace(F.trim(F.col(c)), r"\s+", " "))
+
+
+def area_hourly_occupancy(events: DataFrame, period: int = HOURS_PER_WEEK) -> DataFrame:
+    """Weekly usage profile of each sensor area: for every hour of the week, the distinct valid
+    events, their mean per marker-year of the area, the mean dwell in minutes (events with a
+    departure not before the arrival) and the share of events flagged as overstays.
+
+    Valid events are those a marker profile counts (marker-year present, hour in range) with an
+    area. Cells are partial aggregates on (area, hour), so a hot marker or area is combined
+    map-side before the shuffle; every area gets all ``period`` hours, zeros included, from a
+    generated hour list joined to the cells (both sides are areas x hours).
+    """
+    valid = distinct_events(
+        events.where(F.col("marker_year").isNotNull() & F.col("whour").between(0, period - 1)
+                     & F.col("area").isNotNull()),
+        ["marker_year", "whour", "arrival_time", "departure_time", "in_violation", "area"],
+    ).select(area_key().alias("area"), "marker_year", "whour", "arrival_time", "departure_time", "in_violation")
+    dwell = F.timestamp_diff("MICROSECOND", F.col("arrival_time"), F.col("departure_time")) / F.lit(60_000_000.0)
+    cells = valid.groupBy("area", "whour").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.avg(F.when(F.col("departure_time") >= F.col("arrival_time"), dwell)).alias("mean_dwell_minutes"),
+        F.avg(F.col("in_violation").cast("double")).alias("violation_share"))
+    areas = valid.groupBy("area").agg(F.count_distinct("marker_year").alias("markers"))
+    hours = areas.select("area", "markers", F.explode(F.sequence(F.lit(0), F.lit(period - 1))).alias("whour"))
+    return hours.join(cells, ["area", "whour"], "left").select(
+        "area", F.col("whour").cast("int").alias("whour"), "markers",
+        F.coalesce("events", F.lit(0).cast("bigint")).alias("events"),
+        ratio(F.coalesce("events", F.lit(0).cast("bigint")), "markers").alias("mean_events_per_marker"),
+        "mean_dwell_minutes", "violation_share")
+
+
+def area_hourly_occupancy_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return area_hourly_occupancy(read_table(spark, tables_dir, "parking_turnover", TURNOVER_COLUMNS))
+
+
 # --- cyclic smoothing ------------------------------------------------------------------------
 
 def hour_statistics(profiles: DataFrame, labels: DataFrame) -> DataFrame:
@@ -390,3 +431,23 @@ SELECT DISTINCT event_id, street_marker, marker_year, whour, count, arrival_time
        area, sign
 FROM parking_turnover
 """
+
+AREA_HOURLY_OCCUPANCY_SQL = r"""
+WITH v AS (
+  SELECT DISTINCT event_id, lower(regexp_replace(trim(area), '\s+', ' ', 'g')) AS area, marker_year, whour,
+         arrival_time, departure_time, in_violation
+  FROM (SELECT DISTINCT event_id, marker_year, whour, arrival_time, departure_time, in_violation, area
+        FROM parking_turnover
+        WHERE marker_year IS NOT NULL AND whour BETWEEN 0 AND 167 AND area IS NOT NULL) e),
+a AS (SELECT area, count(DISTINCT marker_year) AS markers FROM v GROUP BY area),
+c AS (SELECT area, whour, count(*) AS events,
+             avg(CASE WHEN departure_time >= arrival_time
+                      THEN (epoch_us(departure_time) - epoch_us(arrival_time)) / 60000000.0 END) AS mean_dwell_minutes,
+             avg(CAST(in_violation AS DOUBLE)) AS violation_share
+      FROM v GROUP BY area, whour),
+h AS (SELECT a.area, a.markers, CAST(r.range AS INTEGER) AS whour FROM a, range(168) r)
+SELECT h.area, h.whour, h.markers, coalesce(c.events, 0) AS events,
+       CAST(coalesce(c.events, 0) AS DOUBLE) / h.markers AS mean_events_per_marker,
+       c.mean_dwell_minutes, c.violation_share
+FROM h LEFT JOIN c ON h.area = c.area AND h.whour = c.whour
+"""

@@ -43,6 +43,7 @@ CASES = {
     "count_matrix": (profiles.count_matrix_from_tables, profiles.COUNT_MATRIX_SQL),
     "weighted_count_matrix": (profiles.weighted_count_matrix_from_tables, profiles.WEIGHTED_COUNT_MATRIX_SQL),
     "matrix_to_long": (profiles.matrix_to_long_from_tables, profiles.MATRIX_TO_LONG_SQL),
+    "area_hourly_occupancy": (profiles.area_hourly_occupancy_from_tables, profiles.AREA_HOURLY_OCCUPANCY_SQL),
     "kmedoids_assign": (profiles.kmedoids_assign_from_tables, profiles.KMEDOIDS_ASSIGN_SQL),
     "kmedoids_cost": (profiles.kmedoids_cost_from_tables, profiles.KMEDOIDS_COST_SQL),
     "cluster_count": (profiles.cluster_count_from_tables, profiles.CLUSTER_COUNT_SQL),
