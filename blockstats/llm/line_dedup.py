@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockstats.llm import similar_sets as sim
+from blockstats.llm.tables import map_arrow, stored
 from blockstats.llm.text_sets import distinct_sets, shingles, split_lines, split_words, text_blocks
 
 
@@ -59,15 +60,15 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
                     pa.array(sets.sizes.astype(np.int32)), pa.array(sets.digests()), sim.prefixes(sets, similarity)],
                     names=["id", "line", "n", "digest", "prefix"]).take(used)
 
-    lines = sim.stored(sim.map_arrow(
+    lines = stored(map_arrow(
         source, lines_of, f"id {kind}, line int, n int, digest bigint, prefix array<bigint>"), "lines")
-    distinct = sim.stored(lines.groupBy("digest").agg(
+    distinct = stored(lines.groupBy("digest").agg(
         F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"),
         F.first("prefix").alias("prefix")), "distinct-lines")
 
     postings = distinct.select(F.col("digest").alias("item"), F.col("n").alias("size"),
                                F.posexplode("prefix").alias("position", "token"))
-    members = sim.stored(sim.components(sim.candidate_links(postings, similarity)), "candidates")
+    members = stored(sim.components(sim.candidate_links(postings, similarity)), "candidates")
     candidates = distinct.join(members, distinct.digest == members.item).select("item", "root", "first")
     wanted = sim.hashed_filter(candidates, F.col("first.id"))
 
@@ -83,7 +84,7 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
                     .filter(pa.array(sets.sizes > 0))
 
     bit = F.pmod(F.xxhash64("id"), F.lit(sim.FILTER_BITS))
-    sets = sim.map_arrow(source.select("id", "text", bit.alias("bit")), candidate_sets, "item bigint, keys array<bigint>")
+    sets = map_arrow(source.select("id", "text", bit.alias("bit")), candidate_sets, "item bigint, keys array<bigint>")
     groups = sim.comparison_groups(members).join(candidates.select("item", "first"), "item")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -96,7 +97,7 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     repeated = distinct.select("digest", "first", "copies").join(similar, distinct.digest == similar.item, "left") \
         .filter("copies > 1 or near is not null") \
         .select("digest", first["id"].alias("first_id"), first["line"].alias("first_line"))
-    repeated = sim.stored(repeated, "repeated-lines")
+    repeated = stored(repeated, "repeated-lines")
     return lines.select("id", "line", "digest").join(repeated, "digest") \
         .filter(~(F.col("id").eqNullSafe(F.col("first_id")) & (F.col("line") == F.col("first_line")))) \
         .select(F.col("id").alias(id_column), "line", "first_id", "first_line")

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockstats.llm.tables import map_arrow, stored
 from blockstats.llm.text_sets import Sets, distinct_sets
-from blockstats.session import fresh_path, ship_package
 
 RARITY_BUCKETS = 1 << 17
 LIST_PAIRS = 24
@@ -29,20 +29,6 @@ BLOCK_SETS = 1000
 FILTER_BITS = 1 << 24
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` to a new table in the shared folder and reads it back, which cuts its lineage."""
-    path = fresh_path(df.sparkSession, "llm", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def map_arrow(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-              schema: str) -> DataFrame:
-    """``mapInArrow`` with this package available to the workers."""
-    ship_package(df.sparkSession)
-    return df.mapInArrow(task, schema)
-
-
 def needed_overlap(a, b, similarity: Fraction):
     """The least common members of sets of sizes ``a`` and ``b`` that are similar enough (exact integers)."""
     p, q = similarity.numerator, similarity.denominator

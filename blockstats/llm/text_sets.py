@@ -97,6 +97,16 @@ def split_lines(block: TextBlock) -> np.ndarray:
     return np.append(begins[begins < len(block.data)], len(block.data))
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """64-bit hashes of byte ranges; equal bytes hash alike wherever they lie."""
+    n = len(data)
+    powers, inverses = _powers(n + 1)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    folded = data + ((data - np.uint8(65)) < 26) * np.uint8(32) if lower else data
+    np.cumsum(folded * powers[:n], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+
+
 def split_words(data: np.ndarray, unit_offsets: np.ndarray, lower: bool = True) -> Words:
     """The words of consecutive units. ``lower`` folds A-Z (and no other letters) before hashing."""
     n = len(data)
@@ -114,12 +124,7 @@ def split_words(data: np.ndarray, unit_offsets: np.ndarray, lower: bool = True)
     after[-1] = True
     after[:-1] = space[1:]
     ends = np.flatnonzero(~space & (after | cut[1:])) + 1
-    powers, inverses = _powers(n + 1)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    folded = data + ((data - np.uint8(65)) < 26) * np.uint8(32) if lower else data
-    np.cumsum(folded * powers[:n], out=sums[1:])
-    # value of the word's own bytes, whatever its place in the block; the length tells leading zero bytes apart
-    hashes = mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    hashes = range_hashes(data, starts, ends, lower)
     unit = np.searchsorted(unit_offsets, starts, side="right") - 1
     return Words(unit, hashes, starts, ends)
 
