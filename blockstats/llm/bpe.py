@@ -15,7 +15,8 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from pyspark.sql import DataFrame
 
 from blockstats.llm.tables import map_arrow
 
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 600_000
+_TABLES: dict[str, WordTable] = {}
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 _RARE_SPACE = re.compile(r"[^\S \n]")
 
@@ -54,7 +56,11 @@ def byte_pieces(tokenizer_json: str) -> list[bytes]:
 
 
 class WordTable:
-    """Distinct words met so far with their ids. It starts anew once it holds ``TABLE_WORDS`` words."""
+    """Distinct words met so far with their ids.
+
+    The first ``TABLE_WORDS`` words stay, which are nearly all words that occur often. Beyond them a word
+    is encoded once for each text that has it, so memory is bounded and no word is lost.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -65,19 +71,28 @@ class WordTable:
         self._tokenizer.no_truncation()
         self._ids: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+    @staticmethod
+    def of_worker(tokenizer_json: str) -> WordTable:
+        """The table that a worker process keeps for this tokenizer from one task to the next."""
+        if tokenizer_json not in _TABLES:
+            _TABLES.clear()
+            _TABLES[tokenizer_json] = WordTable(tokenizer_json)
+        return _TABLES[tokenizer_json]
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         for text in texts:
             words = split_text(text)
-            new = list({word for word in words if word not in self._ids})
-            if len(self._ids) + len(new) > TABLE_WORDS and self._ids:
-                self._ids.clear()
-                new = list(set(words))
-            for start in range(0, len(new), 10_000):
-                some = new[start:start + 10_000]
-                for word, encoded in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                    self._ids[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-            yield np.frombuffer(b"".join(map(self._ids.__getitem__, words)), dtype="<u4")
+            new = list(set(words).difference(self._ids))
+            found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            ids = {word: array("I", encoded.ids).tobytes() for word, encoded in zip(new, found)}
+            if len(self._ids) < TABLE_WORDS:
+                self._ids.update(ids)
+                joined = b"".join(map(self._ids.__getitem__, words))
+            else:
+                table = self._ids
+                joined = b"".join([ids[word] if word in ids else table[word] for word in words])
+            yield np.frombuffer(joined, dtype=np.uint32)
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -89,7 +104,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, id_column: str = "doc
     others = [c for c in docs.columns if c != "ids"]
 
     def encode(batches):
-        table = WordTable(tokenizer_json)
+        table = WordTable.of_worker(tokenizer_json)
         for batch in batches:
             for start in range(0, len(batch), 200):
                 part = batch.slice(start, 200)
@@ -132,12 +147,12 @@ def encode_and_check(docs: DataFrame, tokenizer_json: str, id_column: str = "doc
     kind = docs.schema[id_column].dataType.simpleString()
 
     def digest(batches):
-        table = WordTable(tokenizer_json)
+        table = WordTable.of_worker(tokenizer_json)
         for batch in batches:
             rows = []
             for ids in table.encode(t or "" for t in batch.column(1).to_pylist()):
                 decoded = b"".join(map(pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
-                rows.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
+                rows.append((len(ids), hashlib.sha256(ids.astype("<u4")).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
             n, encoded, decoded = zip(*rows) if rows else ((), (), ())
             yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(encoded, pa.string()),
                                    pa.array(decoded, pa.string())], names=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
