@@ -1,7 +1,8 @@
 """Document quality by co-training two classifiers that see different sides of a document.
 
 One sees the content (which pairs of neighbouring bytes occur how often), the other the metadata and
-layout (source, language, length, lines, shares of character classes). Each is fitted on the labelled
+layout (source, language, length, lines, shares of
+character classes, stutter). Each is fitted on the labelled
 documents; in every round it then labels the unlabelled documents it is surest of for the other one.
 Both are calibrated on labelled documents set aside, and their calibrated views are combined.
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockstats.llm.tables import map_arrow
-from blockstats.llm.text_sets import TextBlock, text_blocks
+from blockstats.llm.text_sets import TextBlock, split_words, text_blocks
 
 MAX_LABELLED = 8000
 MAX_UNLABELLED = 8000
@@ -41,7 +42,8 @@ def content_view(block: TextBlock) -> np.ndarray:
 
 
 def metadata_view(block: TextBlock, source: list, language: list) -> np.ndarray:
-    """A row for each text: its hashed source and language names, length, lines and character classes."""
+    """A row for each text: its hashed source and language names, length, lines, character classes
+    and words said twice running."""
     data, rows = block.data, block.rows
 
     def total(mask):
@@ -55,6 +57,9 @@ def metadata_view(block: TextBlock, source: list, language: list) -> np.ndarray:
     other = ~(capital | small | digit | space | (data >= 128))
     numbers = [np.log(length) / 10, np.log(lines) / 5, np.log(length / lines) / 5,
                *[total(mask) / length for mask in (capital, digit, space, other)]]
+    words = split_words(data, block.offsets)
+    again = (words.hashes[1:] == words.hashes[:-1]) & (words.unit[1:] == words.unit[:-1])
+    numbers.append(np.bincount(words.unit[1:][again], minlength=rows) / np.maximum(np.bincount(words.unit, minlength=rows), 1))
     names = np.zeros((rows, NAME_SIZE))
     for column, values in enumerate((source, language)):
         place = [zlib.crc32(f"{column}:{v}".encode()) % NAME_SIZE for v in values]
@@ -62,22 +67,27 @@ def metadata_view(block: TextBlock, source: list, language: list) -> np.ndarray:
     return np.column_stack([*numbers, np.sqrt(np.column_stack(numbers[3:])), names])
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-4, steps: int = 400,
+def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-3, steps: int = 150,
                  balanced: bool = True) -> np.ndarray:
     """Coefficients (intercept last) of a logistic regression, by accelerated gradient steps.
 
     ``balanced`` gives both classes the same total weight.
     """
-    x = np.column_stack([x, np.ones(len(x))])
     total = np.where(y > 0.5, weight[y > 0.5].sum(), weight[y <= 0.5].sum()) * 2 if balanced else weight.sum()
     balance = weight / np.maximum(total, 1e-9)
-    step = 4 / (balance * (x * x).sum(axis=1)).sum()
+    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-3
+    x = np.column_stack([(x - mean) / spread, np.ones(len(x))])
+    steepest = np.ones(x.shape[1])
+    for _ in range(10):
+        steepest = x.T @ (balance * (x @ (steepest / np.linalg.norm(steepest))))
+    step = 3 / np.linalg.norm(steepest)
     w = ahead = np.zeros(x.shape[1])
     for k in range(steps):
         gradient = x.T @ (balance * (_sigmoid(x @ ahead) - y)) + penalty * ahead
         moved = ahead - step * gradient
         ahead, w = moved + k / (k + 3) * (moved - w), moved
-    return w
+    raw = w[:-1] / spread
+    return np.append(raw, w[-1] - raw @ mean)
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -127,7 +137,7 @@ def co_train(content: np.ndarray, metadata: np.ndarray, labels: np.ndarray, roun
             taught[1 - k] = np.where(p >= sure, 1.0, np.where(p <= 1 - sure, 0.0, np.nan))
     calibration = np.clip(np.column_stack([_logit(m, v[held_out]) for m, v in zip(models, views)]), -20, 20)
     return QualityModel(*models, fit_logistic(calibration, labels[held_out], np.ones(len(held_out)),
-                                              penalty=1e-4, steps=2000, balanced=False))
+                                              balanced=False))
 
 
 def _views(batch: pa.RecordBatch):
