@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from blockstats.llm.tables import map_arrow, stored
 from blockstats.llm.text_sets import Sets, distinct_sets
 
-RARITY_BUCKETS = 1 << 17
-LIST_PAIRS = 24
+RARITY_BUCKETS = 1 << 18
+LIST_PAIRS = 400
 BLOCK_SETS = 1000
 FILTER_BITS = 1 << 24
 
@@ -82,11 +82,12 @@ def candidate_links(postings: DataFrame, similarity: Fraction) -> DataFrame:
     """Links (a, b) that connect all sets which may be similar.
 
     ``postings`` has a row for each set and prefix member: token, size, position, item. A token's list
-    is read in the order of size and position. A partner of another size is skipped by the length
-    filter. A partner too deep in its set is skipped together with the rest of its block (same token
-    and size, greater positions): what lies behind both positions can no longer make up the overlap.
-    A list of more than ``LIST_PAIRS`` sets links each of them to the first instead, which connects
-    at least as much with one link for each set.
+    is read in the order of size and position, and three exact filters apply. Length: partners that are
+    too large end the search. Position: members before the token and after it bound the overlap, so once
+    a partner lies too deep, the rest of its block (same token and size, greater positions) is skipped.
+    Count: two similar sets share more than one member of their prefixes, by how much follows from their
+    sizes; pairs that share fewer are dropped. A list of more than ``LIST_PAIRS`` sets links each of them
+    to the first instead, unconditionally, which connects at least as much with one link for each set.
     """
 
     def links(batches):
@@ -111,7 +112,8 @@ def candidate_links(postings: DataFrame, similarity: Fraction) -> DataFrame:
 
     ordered = postings.select("token", "size", "position", "item").repartition("token") \
         .sortWithinPartitions("token", "size", "position", "item")
-    return map_arrow(ordered, links, "a bigint, b bigint").distinct()
+    return map_arrow(ordered, links, "a bigint, b bigint, common int").groupBy("a", "b") \
+        .agg(F.count("*").alias("found"), F.min("common").alias("common")).filter("found >= common").select("a", "b")
 
 
 def _pairs_of_lists(token, size, position, item, similarity) -> pa.RecordBatch:
@@ -126,22 +128,27 @@ def _pairs_of_lists(token, size, position, item, similarity) -> pa.RecordBatch:
     list_start, list_end = lists[which], lists[which + 1] if n else lists[:0]
     block_end = blocks[np.cumsum(new_block[:n])] if n else blocks[:0]
     long = list_end - list_start > LIST_PAIRS
-    found = [(item[long], item[list_start[long]])]
+    found = [(item[long], item[list_start[long]], np.zeros(long.sum(), np.int64))]
     a = np.flatnonzero(~long & (list_end - np.arange(n) > 1))
     b = a + 1
     while len(a):
         need = needed_overlap(size[a], size[b], similarity)
-        fits = np.minimum(size[a] - position[a], size[b] - position[b]) >= need
-        near = needed_part(size[b], similarity) <= size[a]
+        before = np.minimum(position[a], position[b])
+        fits = before + np.minimum(size[a] - position[a], size[b] - position[b]) >= need
+        least = needed_part(size[b], similarity)
+        near = least <= size[a]
         take = fits & near
-        found.append((item[a[take]], item[b[take]]))
-        b = np.where(fits, b + 1, block_end[b])
+        # with c members in common, the c-th lies in both prefixes if what the sets do not share leaves room
+        common = np.maximum(1, need - np.maximum(least, needed_part(size[a], similarity)) + 1)
+        found.append((item[a[take]], item[b[take]], common[take]))
+        b = np.where(fits | (position[b] < position[a]), b + 1, block_end[b])
         go = near & (b < list_end[a])
         a, b = a[go], b[go]
-    left, right = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+    left, right, common = (np.concatenate([f[k] for f in found]) for k in range(3))
     other = left != right
     low, high = np.minimum(left, right)[other], np.maximum(left, right)[other]
-    return pa.record_batch([pa.array(low, pa.int64()), pa.array(high, pa.int64())], names=["a", "b"])
+    return pa.record_batch([pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(common[other], pa.int32())],
+                           names=["a", "b", "common"])
 
 
 def components(links: DataFrame) -> DataFrame:
