@@ -9,7 +9,6 @@ from blockstats.functions.columns import (
     recode_zone,
     ratio,
     slot_label,
-    slot_number,
     strict_sum,
     strict_sum_where,
 )
@@ -17,5 +16,5 @@ from blockstats.functions.names import clean_name, clean_names, panel_name
 
 __all__ = [
     "category_slug", "cluster_label", "composite_key", "error_band", "recode", "recode_zone", "ratio",
-    "slot_label", "slot_number", "strict_sum", "strict_sum_where", "clean_name", "clean_names", "panel_name",
+    "slot_label", "strict_sum", "strict_sum_where", "clean_name", "clean_names", "panel_name",
 ]

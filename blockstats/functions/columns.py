@@ -93,11 +93,6 @@ def slot_label(c: ColumnLike) -> Column:
     return F.concat(F.lit("H"), _col(c).cast("string"))
 
 
-def slot_number(c: ColumnLike) -> Column:
-    """``H17`` back to 17."""
-    return F.regexp_replace(_col(c), "^H", "").try_cast("int")
-
-
 def cluster_label(number: ColumnLike, size: ColumnLike | None = None) -> Column:
     """``Type 3 (41)`` when a size is given, else ``Cluster 3``."""
     if size is None:

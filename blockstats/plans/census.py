@@ -21,7 +21,7 @@ from blockstats.functions.names import clean_names, panel_name
 from blockstats.sources.csv import csv_sink
 from blockstats.sources.store import table_store
 from blockstats.sources.tables import read_table
-from blockstats.session import work_path
+from blockstats.session import product_path
 
 KEYS = ["block_id", "census_year"]
 CAFE_PREFIX, CAFE_SEPARATORS = "cafe_restaurant_", [" - "]
@@ -250,7 +250,7 @@ def floor_space_mix_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
 def census_panel_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The café-anchored panel, stored as a typed table under the shared folder."""
     panel = census_panel(census_tables(spark, tables_dir))
-    return table_store(panel, work_path(spark, "census", "census_panel"))
+    return table_store(panel, product_path(spark, tables_dir, "census", "census_panel"))
 
 
 def census_panel_unanchored_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,8 +259,9 @@ def census_panel_unanchored_from_tables(spark: SparkSession, tables_dir: str) ->
 
 def census_extract_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2013-2019 extract, also written as a numbered CSV ordered by block then year."""
-    extract = census_extract(census_panel(census_tables(spark, tables_dir)))
-    csv_sink(extract, work_path(spark, "census", "census_extract_csv"), order_by=KEYS)
+    extract = table_store(census_extract(census_panel(census_tables(spark, tables_dir))),
+                          product_path(spark, tables_dir, "census", "census_extract"))
+    csv_sink(extract, product_path(spark, tables_dir, "census", "census_extract_csv"), order_by=KEYS)
     return extract
 
 
@@ -269,7 +270,7 @@ def census_panel_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     Each output is replaced whole on a rerun. Returns the stored panel.
     """
-    out = out_dir or work_path(spark, "census_run")
+    out = out_dir or product_path(spark, tables_dir, "census_run")
     panel = table_store(census_panel(census_tables(spark, tables_dir)), f"{out}/census_panel")
     csv_sink(census_extract(panel), f"{out}/census_extract_csv", order_by=KEYS)
     return panel

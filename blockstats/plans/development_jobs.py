@@ -15,7 +15,7 @@ from blockstats.plans.developments import (
     projects_from_tables,
     residential_bays,
 )
-from blockstats.session import work_path
+from blockstats.session import product_path
 from blockstats.sources.csv import csv_sink, read_numbered_csv
 from blockstats.sources.store import layer_sink, table_store
 
@@ -32,7 +32,7 @@ def development_metrics_run(spark: SparkSession, tables_dir: str, snapshot: str
     layer, both bays tables as numbered CSV, and the analysis table stored and as numbered CSV;
     every output is replaced whole on a rerun. Returns the stored analysis table.
     """
-    out = out_dir or work_path(spark, "development_run")
+    out = out_dir or product_path(spark, tables_dir, "development_run")
     projects = table_store(projects_from_tables(spark, tables_dir, snapshot), f"{out}/projects")
     layer_sink(development_points(projects), f"{out}/development_points")
     csv_sink(non_residential_bays(projects), f"{out}/non_residential_bays_csv", order_by=BAYS_ORDER)
@@ -44,13 +44,14 @@ def development_metrics_run(spark: SparkSession, tables_dir: str, snapshot: str
 
 def table_store_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned projects stored as a typed Parquet table and read back."""
-    return table_store(projects_from_tables(spark, tables_dir), work_path(spark, "stores", "projects"))
+    return table_store(projects_from_tables(spark, tables_dir), product_path(spark, tables_dir, "stores", "projects"))
 
 
 def csv_export_numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The residential bays as one numbered CSV file, read back."""
-    path = work_path(spark, "exports", "residential_bays_csv")
-    csv_sink(residential_bays(projects_from_tables(spark, tables_dir)), path, order_by=BAYS_ORDER)
+    path = product_path(spark, tables_dir, "exports", "residential_bays_csv")
+    csv_sink(residential_bays(projects_from_tables(spark, tables_dir)), path, order_by=BAYS_ORDER,
+             single_file=True)
     return read_numbered_csv(spark, path,
                              "row_number bigint, block_id bigint, year_completed bigint, ev_residential_bays bigint")
 

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockstats.functions import composite_key, ratio, recode_zone
+from blockstats.session import product_path
+from blockstats.sources.csv import csv_sink
+from blockstats.sources.store import layer_sink, table_store
 from blockstats.sources.tables import read_table
 
 DEFAULT_SNAPSHOT = "221209"
@@ -242,16 +245,25 @@ def zone_bays_share_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
     return zone_bays_share(projects_from_tables(spark, tables_dir))
 
 
+def _stored_and_exported(table: DataFrame, tables_dir: str, name: str) -> DataFrame:
+    """Stores a block-year table, exports the stored rows as CSV numbered by year and block, and returns them."""
+    path = product_path(table.sparkSession, tables_dir, "developments", name)
+    stored = table_store(table, path)
+    csv_sink(stored, f"{path}_csv", order_by=["year_completed", "block_id"])
+    return stored
+
+
 def parking_analysis_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parking_analysis(projects_from_tables(spark, tables_dir))
+    return _stored_and_exported(parking_analysis(projects_from_tables(spark, tables_dir)), tables_dir, "analysis_data")
 
 
 def residential_bays_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return residential_bays(projects_from_tables(spark, tables_dir))
+    return _stored_and_exported(residential_bays(projects_from_tables(spark, tables_dir)), tables_dir, "residential_bays")
 
 
 def non_residential_bays_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return non_residential_bays(projects_from_tables(spark, tables_dir))
+    return _stored_and_exported(non_residential_bays(projects_from_tables(spark, tables_dir)), tables_dir,
+                                "non_residential_bays")
 
 
 def bays_balance_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,7 +271,8 @@ def bays_balance_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def development_points_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return development_points(projects_from_tables(spark, tables_dir))
+    return layer_sink(development_points(projects_from_tables(spark, tables_dir)),
+                      product_path(spark, tables_dir, "layers", "development_points"))
 
 
 def points_by_year_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

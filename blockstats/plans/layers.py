@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blockstats.operators.spatial import WEB_MERCATOR, reproject
 from blockstats.plans.developments import STUDY_SRID, development_points, projects_from_tables
-from blockstats.session import work_path
+from blockstats.session import product_path
 from blockstats.sources.store import layer_sink
 from blockstats.sources.tables import read_table
 
@@ -26,11 +26,14 @@ def study_area(lga: DataFrame, name: str = STUDY_LGA, label: str = STUDY_CITY) -
         "lga_name16", F.lit(label).alias("city"), "geometry", "srid")
 
 
+DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def block_layer(blocks: DataFrame, srid: int = STUDY_SRID) -> DataFrame:
     """Block polygons in the study system with the id read as a number (null when not numeric)."""
     moved = reproject(blocks, srid)
     return moved.select(F.col("block_id").alias("source_block_id"),
-                        F.col("block_id").try_cast("double").alias("block_id"), "geometry", "srid")
+                        F.when(F.col("block_id").rlike(DECIMAL), F.col("block_id").try_cast("double")).alias("block_id"), "geometry", "srid")
 
 
 def reproject_blocks(blocks: DataFrame, to_srid: int = WEB_MERCATOR) -> DataFrame:
@@ -42,12 +45,12 @@ def reproject_blocks(blocks: DataFrame, to_srid: int = WEB_MERCATOR) -> DataFram
 
 def study_area_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The study-area layer, stored (replacing any earlier copy)."""
-    return layer_sink(study_area(read_table(spark, tables_dir, "lga_areas")), work_path(spark, "layers", "study_area"))
+    return layer_sink(study_area(read_table(spark, tables_dir, "lga_areas")), product_path(spark, tables_dir, "layers", "study_area"))
 
 
 def block_layer_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The block layer, stored (replacing any earlier copy)."""
-    return layer_sink(block_layer(read_table(spark, tables_dir, "clue_blocks")), work_path(spark, "layers", "blocks"))
+    return layer_sink(block_layer(read_table(spark, tables_dir, "clue_blocks")), product_path(spark, tables_dir, "layers", "blocks"))
 
 
 def reproject_blocks_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +60,7 @@ def reproject_blocks_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 def layer_store_wkt_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The block layer stored with a WKT rendering, read back."""
     layer = block_layer(read_table(spark, tables_dir, "clue_blocks"))
-    return layer_sink(layer, work_path(spark, "layers", "blocks_wkt"), with_wkt=True)
+    return layer_sink(layer, product_path(spark, tables_dir, "layers", "blocks_wkt"), with_wkt=True)
 
 
 def study_layers_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,7 +68,7 @@ def study_layers_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     Each store replaces its earlier copy whole. Returns the stored block layer.
     """
-    out = out_dir or work_path(spark, "layers_run")
+    out = out_dir or product_path(spark, tables_dir, "layers_run")
     layer_sink(reproject(study_area(read_table(spark, tables_dir, "lga_areas")), STUDY_SRID), f"{out}/study_area")
     blocks = layer_sink(block_layer(read_table(spark, tables_dir, "clue_blocks")), f"{out}/blocks")
     layer_sink(development_points(projects_from_tables(spark, tables_dir)), f"{out}/development_points")

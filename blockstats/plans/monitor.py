@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockstats.session import work_path
+from blockstats.session import product_path
 from blockstats.sources.tables import DEVELOPMENT_COLUMNS, declared_schema, read_table
 
 DEVELOPMENT_SCHEMA = declared_schema("developments")
@@ -84,23 +84,26 @@ def merge_latest(state: DataFrame | None, rows: DataFrame) -> DataFrame:
 
 
 def latest_upsert_by_snapshot(spark: SparkSession, developments: DataFrame, store: str) -> DataFrame:
-    """Applies the dated copies in ascending order, each upsert stored as a new version.
+    """Applies the dated copies not yet applied, in ascending order, each upsert stored as a new version.
 
-    Version ``i`` is written from version ``i-1`` and copy ``i``, then recorded in a progress
-    table; a restart resumes after the last recorded version (an unrecorded, interrupted
-    version is rewritten whole), and re-applying a copy leaves the state unchanged.
+    Versions are numbered in the order in which they are committed. Each is written from the one
+    before it and one copy, then recorded with its day in a progress table; a restart resumes after
+    the last recorded version (an unrecorded, interrupted version is rewritten whole). A back-filled
+    copy, older than some already applied, is merged like any other.
     """
     days = sorted(r[0] for r in developments.select("snapshot").distinct().collect())
     progress_path = f"{store}/progress"
     done = _stored_days(spark, progress_path)
-    state = None
-    for i, day in enumerate(days):
-        path = f"{store}/v{i:05d}_{day}"
-        if day not in done:
-            merged = merge_latest(state, developments.where(F.col("snapshot") == F.lit(day)))
-            merged.write.mode("overwrite").parquet(path)
-            spark.createDataFrame([(day,)], "day string").write.mode("append").parquet(progress_path)
-        state = spark.read.parquet(path)
+    version = len(done)
+    state = spark.read.parquet(f"{store}/v{version:05d}") if done else None
+    for day in days:
+        if day in done:
+            continue
+        version += 1
+        merged = merge_latest(state, developments.where(F.col("snapshot") == F.lit(day)))
+        merged.write.mode("overwrite").parquet(f"{store}/v{version:05d}")
+        spark.createDataFrame([(day,)], "day string").write.mode("append").parquet(progress_path)
+        state = spark.read.parquet(f"{store}/v{version:05d}")
     return state.select(*LATEST_COLUMNS)
 
 
@@ -149,21 +152,19 @@ def developments_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_scan_from_tables(spark: SparkSession, tables_dir: str, day: str = "221209") -> DataFrame:
     """Stores every copy partitioned by day, then reads the given day's partition only."""
-    store = work_path(spark, "monitor", "snapshots")
+    store = product_path(spark, tables_dir, "monitor", "snapshots")
     snapshot_store(developments_table(spark, tables_dir), store, dynamic=False)
     return snapshot_scan(spark, store, day)
 
 
 def snapshot_refresh_run(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    from blockstats.session import fresh_path
     return snapshot_refresh(spark, developments_table(spark, tables_dir),
-                            store or fresh_path(spark, "monitor", "refresh"))
+                            store or product_path(spark, tables_dir, "monitor", "refresh"))
 
 
 def developments_latest_upsert_from_tables(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    from blockstats.session import fresh_path
     return latest_upsert_by_snapshot(spark, developments_table(spark, tables_dir),
-                                     store or fresh_path(spark, "monitor", "latest"))
+                                     store or product_path(spark, tables_dir, "monitor", "latest"))
 
 
 def snapshot_changes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from blockstats.operators.profiles import (
     matrix_to_long,
 )
 from blockstats.operators.spline import fit_cyclic
-from blockstats.session import materialize, ship_package, work_path
+from blockstats.session import materialize, ship_package, product_path
 from blockstats.sources.store import table_store
 from blockstats.sources.tables import TURNOVER_COLUMNS, read_table
 
@@ -53,16 +53,6 @@ def feed_problems():
                     lambda x: x.isNotNull())
 
 
-def ingest_feed(events: DataFrame) -> DataFrame:
-    """Each event once (repeated deliveries are exact copies, dropped as repeated rows), tagged with
-    ``problems`` (empty when valid)."""
-    return events.distinct().withColumn("problems", feed_problems())
-
-
-def valid_events(tagged: DataFrame) -> DataFrame:
-    return tagged.where(F.size("problems") == 0).select(*TURNOVER_COLUMNS)
-
-
 def sensor_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deduplicates and validates the feed in one pass and stores it split by status.
 
@@ -73,7 +63,7 @@ def sensor_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     tagged = events.select(*TURNOVER_COLUMNS).distinct()
     tagged = tagged.withColumn("problems", feed_problems()).withColumn(
         "status", F.when(F.size("problems") == 0, F.lit("valid")).otherwise(F.lit("quarantine")))
-    out = out_dir or work_path(spark, "sensor_feed")
+    out = out_dir or product_path(spark, tables_dir, "sensor_feed")
     tagged.write.mode("overwrite").partitionBy("status").parquet(out)
     stored = spark.read.parquet(out)
     return stored.where(F.col("status") == "valid").select(*TURNOVER_COLUMNS)
@@ -281,7 +271,7 @@ def _default_labels(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
 def kmedoids_assign_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Membership under the default medoids, stored as a typed table."""
     _, labels, _ = _default_labels(spark, tables_dir)
-    return table_store(labels, work_path(spark, "profiles", "cluster_marker"))
+    return table_store(labels, product_path(spark, tables_dir, "profiles", "cluster_marker"))
 
 
 def kmedoids_cost_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,7 +281,7 @@ def kmedoids_cost_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def cluster_count_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles, labels, _ = _default_labels(spark, tables_dir)
-    return table_store(cluster_count(profiles, labels), work_path(spark, "profiles", "cluster_count"))
+    return table_store(cluster_count(profiles, labels), product_path(spark, tables_dir, "profiles", "cluster_count"))
 
 
 def marker_cluster_transitions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,17 +297,17 @@ def cyclic_smooth_fit_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 def cluster_intensity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles, labels, _ = _default_labels(spark, tables_dir)
     return table_store(cluster_intensity(hour_statistics(profiles, labels)),
-                       work_path(spark, "profiles", "cluster_intensity"))
+                       product_path(spark, tables_dir, "profiles", "cluster_intensity"))
 
 
 def kmedoids_fit_from_tables(spark: SparkSession, tables_dir: str, k: int = K_TYPES) -> DataFrame:
     """Six medoids by exact PAM; profiles and medoids stored as typed tables."""
-    profiles = table_store(profiles_from_tables(spark, tables_dir), work_path(spark, "profiles", "profiles"))
+    profiles = table_store(profiles_from_tables(spark, tables_dir), product_path(spark, tables_dir, "profiles", "profiles"))
     result = kmedoids_fit(profiles, k)
     medoids = fitted_medoids(result)
     table_store(spark.createDataFrame([(i, mid, prof) for i, (mid, prof) in enumerate(medoids, start=1)],
                                       "cluster_number int, medoid_marker_year string, profile array<bigint>"),
-                work_path(spark, "profiles", "medoids"))
+                product_path(spark, tables_dir, "profiles", "medoids"))
     return kmedoids_summary(profiles, medoids)
 
 
@@ -330,14 +320,19 @@ def kmedoids_fit_sampled_from_tables(spark: SparkSession, tables_dir: str, k: in
 
 
 def profile_cluster_predict_from_tables(spark: SparkSession, tables_dir: str, k: int = K_TYPES) -> DataFrame:
-    """Learns the types from the earlier years' profiles and assigns the last year's to them."""
+    """Learns the types from the earlier years' profiles and assigns the last year's to them.
+
+    Medoids are searched in a bounded sample of candidates, at costs over every earlier profile. A
+    profile whose year cannot be read is not learned from, and is assigned like the last year's.
+    """
     profiles = materialize(profiles_from_tables(spark, tables_dir).withColumn(
         "year", F.regexp_extract("marker_year", r"_([^_]*)$", 1).try_cast("int")))
     last = profiles.select(F.max("year")).first()[0]
     train = profiles.where(F.col("year") < last)
-    result = kmedoids_fit(train.select("marker_year", "profile"), k)
+    train = train.select("marker_year", "profile")
+    result = kmedoids_fit(train, k, candidates=sampled_candidates(train, SAMPLED_CANDIDATES))
     medoids = fitted_medoids(result)
-    later = profiles.where(F.col("year") == last)
+    later = profiles.where((F.col("year") == last) | F.col("year").isNull())
     assigned = kmedoids_assign(later.select("marker_year", "profile"), medoids)
     return assigned.join(medoid_table(spark, medoids), "cluster_number").select(
         "marker_year", "cluster_number", "medoid_marker_year", "distance")
@@ -346,9 +341,9 @@ def profile_cluster_predict_from_tables(spark: SparkSession, tables_dir: str, k:
 def profile_clustering_run(spark: SparkSession, tables_dir: str, k: int = K_TYPES,
                            out_dir: str | None = None) -> DataFrame:
     """The whole profile job: profiles, fitted medoids, membership, hourly means and intensity, all stored."""
-    out = out_dir or work_path(spark, "profile_run")
+    out = out_dir or product_path(spark, tables_dir, "profile_run")
     profiles = table_store(profiles_from_tables(spark, tables_dir), f"{out}/profiles")
-    medoids = fitted_medoids(kmedoids_fit(profiles, k))
+    medoids = fitted_medoids(kmedoids_fit(profiles, k, candidates=sampled_candidates(profiles, SAMPLED_CANDIDATES)))
     table_store(spark.createDataFrame([(i, mid, prof) for i, (mid, prof) in enumerate(medoids, start=1)],
                                       "cluster_number int, medoid_marker_year string, profile array<bigint>"),
                 f"{out}/medoids")

@@ -15,7 +15,7 @@ from blockstats.functions import category_slug
 from blockstats.functions.names import clean_names
 from blockstats.plans import census
 from blockstats.plans.developments import DEFAULT_SNAPSHOT, DWELLING_COUNTS, snapshot_rows
-from blockstats.session import work_path
+from blockstats.session import product_path
 from blockstats.sources.tables import DEVELOPMENT_COLUMNS, read_table
 
 # Plausible completion years: from 1950 to the snapshot's own year.
@@ -58,7 +58,7 @@ def developments_quality_check(spark: SparkSession, tables_dir: str, snapshot: s
     rows = snapshot_rows(read_table(spark, tables_dir, "developments"), snapshot)
     checked = check_developments(rows).withColumn(
         "outcome", F.when(F.size("checks") == 0, F.lit("validated")).otherwise(F.lit("quarantine")))
-    out = out_dir or work_path(spark, "quality", "developments")
+    out = out_dir or product_path(spark, tables_dir, "quality", "developments")
     checked.select(*DEVELOPMENT_COLUMNS, "checks", "outcome").write.mode("overwrite").partitionBy("outcome").parquet(out)
     stored = spark.read.parquet(out)
     return stored.where(F.col("outcome") == "quarantine").select("source_row", "development_key", "checks")

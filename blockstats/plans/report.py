@@ -13,7 +13,7 @@ from blockstats.plans.developments import (
     points_by_zone,
     projects_from_tables,
 )
-from blockstats.session import work_path
+from blockstats.session import product_path
 from blockstats.sources.store import table_store
 
 # The figure's y-axis limits; ratios outside are dropped before the smoother runs.
@@ -82,7 +82,7 @@ def parking_trend_interpolated_from_tables(spark: SparkSession, tables_dir: str)
 
 def report_figures_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The data behind the year map, the zone map and the trend figure, stored; returns the trend."""
-    out = out_dir or work_path(spark, "report")
+    out = out_dir or product_path(spark, tables_dir, "report")
     projects = table_store(projects_from_tables(spark, tables_dir), f"{out}/projects")
     table_store(points_by_year(projects), f"{out}/points_by_year")
     table_store(points_by_zone(projects), f"{out}/points_by_zone")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -65,6 +66,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "blockstats", *parts])
 
 
+def product_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """The stored output of a job over ``tables_dir``: the same on every call, and apart from other inputs'."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, source, *parts)
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder (for per-run scratch tables)."""
     return work_path(spark, *parts, uuid.uuid4().hex)

@@ -12,11 +12,12 @@ from blockstats.sources.tables import DECLARED_COLUMNS, check_columns
 
 
 def list_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
-    """Paths of the files in ``folder`` whose names match ``glob`` (an anchored glob, so
-    ``*.parquet`` skips ``x.parquet.bak``). Only file metadata is read, never contents."""
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-               .option("recursiveFileLookup", "false").load(folder).select("path"))
-    return sorted(r["path"] for r in listing.collect())
+    """Paths in ``folder`` whose names match ``glob`` (anchored, so ``*.parquet`` skips ``x.parquet.bak``).
+
+    A table may be one file or a folder of part files. Only the folder's listing is read."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{glob}")
+    system = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(status.getPath()) for status in system.globStatus(pattern) or [])
 
 
 def catalog_scan(spark: SparkSession, folder: str, prefix: str = "raw_", suffix: str = ".parquet",

@@ -30,14 +30,8 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def csv_lines(df: DataFrame) -> DataFrame:
-    """One formatted text line per row (JVM-side string building, no Python)."""
-    fields = [_field(f.name, f.dataType) for f in df.schema.fields]
-    return df.select(F.concat_ws(",", *fields).alias("value"))
-
-
 def csv_sink(df: DataFrame, path: str, order_by: Sequence[str] | None = None, row_names: bool = True,
-             single_file: bool = True) -> str:
+             single_file: bool = False) -> str:
     """Writes ``df`` as CSV text at ``path``, replacing any earlier copy.
 
     With ``row_names`` the rows are numbered 1..n in ``order_by`` order (distributed numbering)

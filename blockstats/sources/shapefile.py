@@ -112,8 +112,8 @@ def read_shp(data: bytes) -> list[tuple[str, list]]:
     return out
 
 
-def read_dbf(data: bytes, encoding: str = "utf-8") -> list[dict[str, str | None]]:
-    """Attribute rows of a dBase III table, values as trimmed text (null when blank)."""
+def read_dbf(data: bytes, encoding: str = "utf-8") -> list[dict[str, str | None] | None]:
+    """Attribute rows of a dBase III table, values as trimmed text (null when blank); None for a deleted row."""
     n_records, header_len, record_len = struct.unpack("<IHH", data[4:12])
     fields = []
     pos = 32
@@ -126,6 +126,7 @@ def read_dbf(data: bytes, encoding: str = "utf-8") -> list[dict[str, str | None]
     for i in range(n_records):
         rec = data[header_len + i * record_len: header_len + (i + 1) * record_len]
         if rec[:1] == b"*":
+            rows.append(None)
             continue
         off = 1
         row = {}
@@ -147,6 +148,8 @@ def decode_set(pdf: pd.DataFrame) -> pd.DataFrame:
     rows = []
     for i, (name, geom) in enumerate(shapes):
         a = attrs[i] if i < len(attrs) else {}
+        if a is None:
+            continue
         rows.append((posixpath.basename(stem), i + 1, name, a,
                      [[[{"x": float(x), "y": float(y)} for x, y in ring] for ring in poly] for poly in geom], srid))
     return pd.DataFrame(rows, columns=["dataset", "record", "shape_type", "attributes", "geometry", "srid"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blockstats.operators.profiles import HOURS_PER_WEEK, cells_to_matrix
 from blockstats.plans.profiles import cluster_count, default_medoids, feed_problems, kmedoids_assign
-from blockstats.session import fresh_path
+from blockstats.session import product_path
 from blockstats.sources.tables import TURNOVER_COLUMNS
 from blockstats.streaming.versioned import (
     VersionedTable,
@@ -22,6 +22,7 @@ from blockstats.streaming.versioned import (
     replace_by_key,
     run_to_completion,
     schema_of,
+    stored_once,
 )
 
 FEED = "parking_turnover"
@@ -33,14 +34,14 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return file_stream(spark, folder, FEED, schema_of(spark, folder, FEED))
 
 
-def _paths(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
-    base = out_dir or fresh_path(spark, "streams", name)
+def _paths(spark: SparkSession, folder: str, name: str, out_dir: str | None) -> tuple[str, str]:
+    base = out_dir or product_path(spark, folder, "streams", name)
     return f"{base}/output", f"{base}/checkpoint"
 
 
 def stream_event_dedup(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Each event once, appended to a Parquet sink whose commit log makes restarts exactly-once."""
-    out, ck = _paths(spark, "event_dedup", out_dir)
+    out, ck = _paths(spark, folder, "event_dedup", out_dir)
     events = _feed(spark, folder).select(*TURNOVER_COLUMNS).dropDuplicates(["event_id"])
     run_to_completion(events.writeStream.format("parquet").option("path", out).outputMode("append"), ck)
     return spark.read.parquet(out).select(*TURNOVER_COLUMNS)
@@ -48,7 +49,7 @@ def stream_event_dedup(spark: SparkSession, folder: str, out_dir: str | None = N
 
 def stream_sensor_feed_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Each event once, validated as it arrives: one sink partitioned into valid and quarantine."""
-    out, ck = _paths(spark, "sensor_feed_ingest", out_dir)
+    out, ck = _paths(spark, folder, "sensor_feed_ingest", out_dir)
     events = _feed(spark, folder).select(*TURNOVER_COLUMNS).dropDuplicates(["event_id"])
     tagged = events.withColumn("problems", feed_problems()).withColumn(
         "status", F.when(F.size("problems") == 0, F.lit("valid")).otherwise(F.lit("quarantine")))
@@ -58,13 +59,14 @@ def stream_sensor_feed_ingest(spark: SparkSession, folder: str, out_dir: str | N
 
 
 def _cell_counts(spark: SparkSession, folder: str) -> DataFrame:
-    events = _feed(spark, folder).select("event_id", "marker_year", "whour").dropDuplicates(["event_id"])
-    valid = events.where(F.col("marker_year").isNotNull() & F.col("whour").between(0, HOURS_PER_WEEK - 1))
+    events = _feed(spark, folder).select("event_id", "marker_year", "whour")
+    valid = events.where(F.col("marker_year").isNotNull() & F.col("whour").between(0, HOURS_PER_WEEK - 1)) \
+        .dropDuplicates(["event_id"])
     return valid.groupBy("marker_year", "whour").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _maintain_cells(spark: SparkSession, folder: str, name: str, out_dir: str | None, after=None) -> VersionedTable:
-    out, ck = _paths(spark, name, out_dir)
+    out, ck = _paths(spark, folder, name, out_dir)
     cells = VersionedTable(spark, f"{out}/cells")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -72,7 +74,7 @@ def _maintain_cells(spark: SparkSession, folder: str, name: str, out_dir: str |
         if after is not None:
             after(cells, batch_id)
 
-    run_to_completion(_cell_counts(spark, folder).writeStream.outputMode("update").foreachBatch(merge), ck)
+    run_to_completion(_cell_counts(spark, folder).writeStream.outputMode("update").foreachBatch(stored_once(merge)), ck)
     return cells
 
 
@@ -89,7 +91,7 @@ def stream_cluster_count(spark: SparkSession, folder: str, out_dir: str | None =
     After each batch's cells are merged, memberships follow the profiles' current counts and
     the per-type table is rewritten as its own version.
     """
-    out, _ = _paths(spark, "cluster_count", out_dir)
+    out, _ = _paths(spark, folder, "cluster_count", out_dir)
     summary = VersionedTable(spark, f"{out}/cluster_count")
 
     def refresh(cells: VersionedTable, batch_id: int) -> None:
@@ -110,10 +112,11 @@ def stream_weekly_marker_counts(spark: SparkSession, folder: str, out_dir: str |
     No watermark drops anything; each stored row carries ``final``, true once the newest event
     seen is more than ``WEEK_FINAL_AFTER_DAYS`` past the week's end.
     """
-    out, ck = _paths(spark, "weekly_marker_counts", out_dir)
+    out, ck = _paths(spark, folder, "weekly_marker_counts", out_dir)
     table = VersionedTable(spark, f"{out}/weeks")
-    events = _feed(spark, folder).select("event_id", "marker_year", "whour", "arrival_time").dropDuplicates(["event_id"])
-    valid = events.where(F.col("marker_year").isNotNull() & F.col("whour").between(0, HOURS_PER_WEEK - 1))
+    events = _feed(spark, folder).select("event_id", "marker_year", "whour", "arrival_time")
+    valid = events.where(F.col("marker_year").isNotNull() & F.col("whour").between(0, HOURS_PER_WEEK - 1)) \
+        .dropDuplicates(["event_id"])
     week = F.date_sub(F.to_date("arrival_time"), F.weekday("arrival_time"))
     counts = valid.groupBy("marker_year", week.alias("week_start")).agg(
         F.count(F.lit(1)).alias("events"), F.max("arrival_time").alias("_newest"))
@@ -126,7 +129,7 @@ def stream_weekly_marker_counts(spark: SparkSession, folder: str, out_dir: str |
             return merged.withColumn("final", F.to_date(newest) > cutoff)
         table.apply(batch_id, update)
 
-    run_to_completion(counts.writeStream.outputMode("update").foreachBatch(merge), ck)
+    run_to_completion(counts.writeStream.outputMode("update").foreachBatch(stored_once(merge)), ck)
     latest = table.latest()
     if latest is None:
         return spark.createDataFrame([], "marker_year string, week_start date, events bigint")

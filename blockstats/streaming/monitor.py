@@ -14,9 +14,9 @@ from blockstats.plans.census import CAFE_PREFIX, CAFE_SEPARATORS, KEYS
 from blockstats.plans.developments import clean_developments, parking_analysis, residential_bays
 from blockstats.plans.monitor import LATEST_COLUMNS, merge_latest
 from blockstats.functions import category_slug, strict_sum_where
-from blockstats.session import fresh_path
+from blockstats.session import product_path
 from blockstats.sources.tables import DEVELOPMENT_COLUMNS
-from blockstats.streaming.versioned import VersionedTable, file_stream, replace_by_key, run_to_completion, schema_of
+from blockstats.streaming.versioned import VersionedTable, file_stream, replace_by_key, run_to_completion, schema_of, stored_once
 
 MONITOR = "developments"
 # Seating columns a stream fixes in advance (new types count in no column).
@@ -24,13 +24,13 @@ STREAM_CAFE_COLUMNS = ["cafe_restaurant_seats_indoor", "cafe_restaurant_seats_ou
                        "cafe_restaurant_seats_outdoor_covered"]
 
 
-def _paths(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
-    base = out_dir or fresh_path(spark, "streams", name)
+def _paths(spark: SparkSession, folder: str, name: str, out_dir: str | None) -> tuple[str, str]:
+    base = out_dir or product_path(spark, folder, "streams", name)
     return f"{base}/output", f"{base}/checkpoint"
 
 
 def _upsert_stream(spark: SparkSession, folder: str, name: str, out_dir: str | None, derived=None) -> VersionedTable:
-    out, ck = _paths(spark, name, out_dir)
+    out, ck = _paths(spark, folder, name, out_dir)
     state = VersionedTable(spark, f"{out}/latest")
     rows = file_stream(spark, folder, MONITOR, schema_of(spark, folder, MONITOR)).select(*DEVELOPMENT_COLUMNS)
 
@@ -39,7 +39,7 @@ def _upsert_stream(spark: SparkSession, folder: str, name: str, out_dir: str | N
         if derived is not None:
             derived(state.latest(), batch_id)
 
-    run_to_completion(rows.writeStream.foreachBatch(merge), ck)
+    run_to_completion(rows.writeStream.foreachBatch(stored_once(merge)), ck)
     return state
 
 
@@ -54,7 +54,7 @@ def current_projects(latest: DataFrame) -> DataFrame:
 
 
 def _derived_stream(spark, folder, name, out_dir, product) -> DataFrame:
-    out, _ = _paths(spark, name, out_dir)
+    out, _ = _paths(spark, folder, name, out_dir)
     table = VersionedTable(spark, f"{out}/{name}")
     _upsert_stream(spark, folder, name, out_dir,
                    derived=lambda latest, batch_id: table.commit(batch_id, product(current_projects(latest))))
@@ -71,7 +71,7 @@ def stream_latest_parking_analysis(spark: SparkSession, folder: str, out_dir: st
 
 def stream_cafe_seats(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Seats per block-year for three fixed seating columns, strict sums kept by streaming state."""
-    out, ck = _paths(spark, "cafe_seats", out_dir)
+    out, ck = _paths(spark, folder, "cafe_seats", out_dir)
     table = VersionedTable(spark, f"{out}/cafe_seats")
     cafes = file_stream(spark, folder, "cafes", schema_of(spark, folder, "cafes"))
     slug = category_slug("seating_type", CAFE_PREFIX, CAFE_SEPARATORS)
@@ -81,7 +81,7 @@ def stream_cafe_seats(spark: SparkSession, folder: str, out_dir: str | None = No
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.apply(batch_id, lambda cur: replace_by_key(cur, batch, KEYS))
 
-    run_to_completion(shaped.writeStream.outputMode("update").foreachBatch(merge), ck)
+    run_to_completion(shaped.writeStream.outputMode("update").foreachBatch(stored_once(merge)), ck)
     return table.latest()
 
 

@@ -58,14 +58,37 @@ def replace_by_key(current: DataFrame | None, updates: DataFrame, keys: Sequence
     return kept.unionByName(updates.select(*current.columns))
 
 
-def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
-    """A stream of the Parquet files named ``<name>.parquet`` (or ``<name>*.parquet`` parts) landing in ``folder``.
+def table_files(folder: str, name: str) -> str:
+    """Path pattern of a table: the file or folder ``<name>.parquet``, and numbered parts ``<name>-0001.parquet``.
 
-    Files are taken in arrival order, ``max_files`` per micro-batch; rows inside a file keep
-    their stored order.
+    A part's number follows ``-``, ``_`` or ``.``, so other tables whose names begin alike do not match.
     """
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(folder))
+    return f"{folder.rstrip('/')}/{{{name}.parquet,{name}[-_.][0-9]*.parquet}}"
+
+
+def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
+                max_files: int | None = None) -> DataFrame:
+    """A stream of a table's Parquet files as they land, whether in ``folder`` or in a folder of their own.
+
+    All files that wait are taken in one micro-batch, unless ``max_files`` bounds it.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(table_files(folder, name))
+
+
+def stored_once(merge: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that computes its micro-batch once, however often ``merge`` reads it."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
 
 
 def run_to_completion(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -77,13 +100,4 @@ def run_to_completion(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def schema_of(spark: SparkSession, folder: str, name: str) -> T.StructType:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def latest_or_empty(table: VersionedTable, schema: T.StructType) -> DataFrame:
-    latest = table.latest()
-    return latest if latest is not None else empty_like(table.spark, schema)
+    return spark.read.parquet(table_files(folder, name)).schema
