@@ -6,7 +6,7 @@ All layers carry ``geometry`` and ``srid``. The study works in GDA94 longitude/l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockstats.operators.spatial import WEB_MERCATOR, reproject
@@ -29,11 +29,16 @@ def study_area(lga: DataFrame, name: str = STUDY_LGA, label: str = STUDY_CITY) -
 DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+def block_number(block_id: Column) -> Column:
+    """A block's id as a number; null when it is not decimal text."""
+    return F.when(block_id.rlike(DECIMAL), block_id.try_cast("double"))
+
+
 def block_layer(blocks: DataFrame, srid: int = STUDY_SRID) -> DataFrame:
     """Block polygons in the study system with the id read as a number (null when not numeric)."""
     moved = reproject(blocks, srid)
     return moved.select(F.col("block_id").alias("source_block_id"),
-                        F.when(F.col("block_id").rlike(DECIMAL), F.col("block_id").try_cast("double")).alias("block_id"), "geometry", "srid")
+                        block_number(F.col("block_id")).alias("block_id"), "geometry", "srid")
 
 
 def reproject_blocks(blocks: DataFrame, to_srid: int = WEB_MERCATOR) -> DataFrame:

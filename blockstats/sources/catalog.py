@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockstats.sources.csv import csv_table
+from blockstats.sources.store import table_store
 from blockstats.sources.tables import DECLARED_COLUMNS, check_columns
 
 
@@ -51,3 +53,21 @@ def catalog_summary(tables: dict[str, DataFrame]) -> DataFrame:
 
 def raw_catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_summary(catalog_scan(spark, tables_dir))
+
+
+def load_csv_catalog(spark: SparkSession, folder: str, out: str, prefix: str = "raw_") -> dict[str, DataFrame]:
+    """Stores every ``*.csv`` of ``folder`` as a typed table ``prefix + stem`` under ``out``, types inferred."""
+    stems = {path: posixpath.basename(path)[: -len(".csv")] for path in list_files(spark, folder, "*.csv")}
+    return {prefix + stem: table_store(csv_table(spark, path), f"{out}/{prefix}{stem}") for path, stem in stems.items()}
+
+
+def column_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table and column: position from 1, type, rows of the table and nulls of the column."""
+    parts = []
+    for name, df in sorted(tables.items()):
+        counts = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count(f"`{c}`").alias(f"n{i}") for i, c in enumerate(df.columns)])
+        rows = [F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), F.lit(kind).alias("data_type"),
+                         F.col("rows").alias("row_count"), (F.col("rows") - F.col(f"n{i}")).alias("null_count"))
+                for i, (c, kind) in enumerate(df.dtypes)]
+        parts.append(counts.select(F.lit(name).alias("table_name"), F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, parts)

@@ -7,11 +7,12 @@ import os
 
 import pytest
 
+from blockstats.sources.catalog import column_summary, load_csv_catalog
 from blockstats.sources.csv import csv_scan, csv_sink
 
 SCHEMA = "id bigint, name string, note string, amount double"
-# Made-up rows with the awkward cases: quotes, commas, empty and missing text, missing numbers.
-ROWS = [(i, f'name {i}', ['plain', 'has, comma', 'says "hi"', '', None, ' padded '][i % 6],
+# Made-up rows with the awkward cases: quotes, commas, line breaks, the text NA, empty and missing text, missing numbers.
+ROWS = [(i, f'name {i}', ['plain', 'has, comma', 'says "hi"', '', None, ' padded ', 'NA', 'two\nlines', 'é\r\n"x",'][i % 9],
          None if i % 7 == 0 else i / 3) for i in range(1, 60)]
 
 
@@ -34,3 +35,24 @@ def test_numbered_parts_continue_the_order(spark, scratch_dir):
     first = sorted(glob.glob(os.path.join(path, "part-*")))[0]
     with open(first) as fh:
         assert fh.readline() == '"","id","name","note","amount"\n'
+
+
+def test_types_are_inferred_from_all_rows(spark, scratch_dir):
+    # made up for the test: each column is named for the type that it should get
+    rows = ["boolean,bigint,double,string,\"blank\"", "T,1,1,NA,NA", 'NA,"2",2.5,"NA", ', "false,  ,-Infinity,7,"]
+    os.makedirs(os.path.join(scratch_dir, "raw"))
+    for name in ("things.csv", "things.csv.txt"):
+        with open(os.path.join(scratch_dir, "raw", name), "w") as fh:
+            fh.write("\n".join(rows) + "\n")
+    tables = load_csv_catalog(spark, os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "typed"))
+    assert list(tables) == ["raw_things"]
+    assert {tuple(r) for r in column_summary(tables).collect()} == {
+        ("raw_things", "boolean", 1, "boolean", 3, 1), ("raw_things", "bigint", 2, "bigint", 3, 1),
+        ("raw_things", "double", 3, "double", 3, 0), ("raw_things", "string", 4, "string", 3, 1),
+        ("raw_things", "blank", 5, "boolean", 3, 3)}
+
+
+def test_an_empty_table_keeps_its_header(spark, scratch_dir):
+    path = csv_sink(spark.createDataFrame([], SCHEMA), os.path.join(scratch_dir, "none"), row_names=False)
+    assert spark.read.text(path).first()[0] == '"id","name","note","amount"'
+    assert csv_scan(spark, path, SCHEMA).collect() == []
