@@ -4,7 +4,7 @@ a latest-state table upserted snapshot by snapshot, and the changes between copi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockstats.session import product_path
@@ -112,24 +112,23 @@ def latest_upsert_by_snapshot(spark: SparkSession, developments: DataFrame, stor
 def snapshot_changes(developments: DataFrame) -> DataFrame:
     """Projects added, removed or revised between each copy and the one before it.
 
-    Each (copy, project) is reduced to its first row; each copy is paired with the previous
-    one through the small table of copy dates, and the two sides meet in one full outer join
-    on (copy, project).
+    Each (copy, project) is reduced to its first row. A project's rows, one a copy at most, then come
+    together in one group, where every copy is compared with the one before it.
     """
     others = [c for c in DEVELOPMENT_COLUMNS if c not in ("snapshot", "development_key")]
-    firsts = developments.groupBy("snapshot", "development_key").agg(
+    dated = developments.where("snapshot is not null and development_key is not null")
+    firsts = dated.groupBy("snapshot", "development_key").agg(
         F.min_by(F.struct(*others), F.col("source_row")).alias("_row"))
-    days = developments.select("snapshot").distinct()
-    order = Window.orderBy("snapshot")
-    pairs = days.select("snapshot", F.lag("snapshot").over(order).alias("previous_snapshot"))
-    cur = firsts.join(F.broadcast(pairs.where(F.col("previous_snapshot").isNotNull())), "snapshot").select(
-        "snapshot", "previous_snapshot", "development_key", F.col("_row").alias("_cur"))
-    nxt = pairs.where(F.col("previous_snapshot").isNotNull()).select(
-        F.col("previous_snapshot").alias("_p"), F.col("snapshot").alias("_next"))
-    prev = firsts.join(F.broadcast(nxt), firsts["snapshot"] == nxt["_p"]).select(
-        F.col("_next").alias("snapshot"), F.col("_p").alias("previous_snapshot"), "development_key",
-        F.col("_row").alias("_prev"))
-    joined = cur.join(prev, ["snapshot", "previous_snapshot", "development_key"], "full")
+    projects = firsts.groupBy("development_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("snapshot", "_row"))).alias("_copies"))
+    days = sorted(r[0] for r in dated.select("snapshot").distinct().collect())
+    pairs = F.array(*[F.struct(F.lit(day).alias("snapshot"), F.lit(before).alias("previous_snapshot"))
+                      for before, day in zip(days, days[1:])]).cast("array<struct<snapshot:string,previous_snapshot:string>>")
+    joined = projects.select("development_key", "_copies", F.inline(pairs)).select(
+        "snapshot", "previous_snapshot", "development_key",
+        F.try_element_at("_copies", F.col("snapshot")).alias("_cur"),
+        F.try_element_at("_copies", F.col("previous_snapshot")).alias("_prev")) \
+        .where(F.col("_cur").isNotNull() | F.col("_prev").isNotNull())
     compared = [c for c in COMPARED_COLUMNS if c != "development_key"]
     diffs = F.filter(F.array(*[F.when(~F.col(f"_cur.{c}").eqNullSafe(F.col(f"_prev.{c}")), F.lit(c))
                                for c in compared]), lambda x: x.isNotNull())

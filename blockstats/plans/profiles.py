@@ -25,6 +25,7 @@ from blockstats.operators.profiles import (
     count_matrix,
     distinct_events,
     matrix_to_long,
+    nearest_medoid,
 )
 from blockstats.operators.spline import fit_cyclic
 from blockstats.session import materialize, ship_package, product_path
@@ -109,15 +110,19 @@ def kmedoids_cost(profiles: DataFrame, medoids: Sequence[tuple[str, list[int]]])
         total.alias("total_cost"))
 
 
-def labelled(profiles: DataFrame, labels: DataFrame) -> DataFrame:
-    """Profiles with their cluster number (a join at profile grain, one row per marker-year)."""
-    return profiles.join(labels.select("marker_year", "cluster_number"), "marker_year", "inner")
+Medoids = Sequence[tuple[str, list[int]]]
 
 
-def cluster_count(profiles: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_hours(profiles: DataFrame, medoids: Medoids) -> DataFrame:
+    """(cluster, whour, n): every profile's hours under the number of its nearest medoid."""
+    nearest = nearest_medoid(F.col("profile"), [m for _, m in medoids])["number"]
+    return profiles.select(nearest.cast("int").alias("cluster"), "profile") \
+        .select("cluster", F.posexplode("profile").alias("whour", "n"))
+
+
+def cluster_count(profiles: DataFrame, medoids: Medoids) -> DataFrame:
     """Mean count per hour of week and cluster, with the cluster size and a legend label."""
-    long = labelled(profiles, labels).select("cluster_number", F.posexplode("profile").alias("whour", "n"))
-    g = long.groupBy("whour", F.col("cluster_number").alias("cluster")).agg(
+    g = labelled_hours(profiles, medoids).groupBy("whour", "cluster").agg(
         F.avg("n").alias("prob"), F.count(F.lit(1)).alias("n_members"))
     return g.select("whour", "cluster", cluster_label("cluster", "n_members").alias("cluster_number"),
                     "prob", "n_members")
@@ -191,11 +196,9 @@ def area_hourly_occupancy_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 # --- cyclic smoothing ------------------------------------------------------------------------
 
-def hour_statistics(profiles: DataFrame, labels: DataFrame) -> DataFrame:
+def hour_statistics(profiles: DataFrame, medoids: Medoids) -> DataFrame:
     """(cluster, whour, rows, sum_y, sum_y2) over every member profile's hours, zeros included."""
-    long = labelled(profiles, labels).select(F.col("cluster_number").alias("cluster"),
-                                             F.posexplode("profile").alias("whour", "n"))
-    return long.groupBy("cluster", "whour").agg(
+    return labelled_hours(profiles, medoids).groupBy("cluster", "whour").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("n").cast("double").alias("sum_y"),
         F.sum(F.col("n") * F.col("n")).cast("double").alias("sum_y2"))
 
@@ -262,41 +265,39 @@ def matrix_to_long_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
     return matrix_to_long(profiles_from_tables(spark, tables_dir))
 
 
-def _default_labels(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, list]:
+def _profiles_and_medoids(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Medoids]:
     profiles = materialize(profiles_from_tables(spark, tables_dir))
-    medoids = default_medoids(profiles)
-    return profiles, kmedoids_assign(profiles, medoids), medoids
+    return profiles, default_medoids(profiles)
 
 
 def kmedoids_assign_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Membership under the default medoids, stored as a typed table."""
-    _, labels, _ = _default_labels(spark, tables_dir)
-    return table_store(labels, product_path(spark, tables_dir, "profiles", "cluster_marker"))
+    profiles, medoids = _profiles_and_medoids(spark, tables_dir)
+    return table_store(kmedoids_assign(profiles, medoids), product_path(spark, tables_dir, "profiles", "cluster_marker"))
 
 
 def kmedoids_cost_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profiles, _, medoids = _default_labels(spark, tables_dir)
+    profiles, medoids = _profiles_and_medoids(spark, tables_dir)
     return kmedoids_cost(profiles, medoids)
 
 
 def cluster_count_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profiles, labels, _ = _default_labels(spark, tables_dir)
-    return table_store(cluster_count(profiles, labels), product_path(spark, tables_dir, "profiles", "cluster_count"))
+    profiles, medoids = _profiles_and_medoids(spark, tables_dir)
+    return table_store(cluster_count(profiles, medoids), product_path(spark, tables_dir, "profiles", "cluster_count"))
 
 
 def marker_cluster_transitions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, labels, _ = _default_labels(spark, tables_dir)
-    return marker_cluster_transitions(labels)
+    return marker_cluster_transitions(kmedoids_assign(*_profiles_and_medoids(spark, tables_dir)))
 
 
 def cyclic_smooth_fit_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profiles, labels, _ = _default_labels(spark, tables_dir)
-    return cyclic_smooth_fit(hour_statistics(profiles, labels))
+    profiles, medoids = _profiles_and_medoids(spark, tables_dir)
+    return cyclic_smooth_fit(hour_statistics(profiles, medoids))
 
 
 def cluster_intensity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profiles, labels, _ = _default_labels(spark, tables_dir)
-    return table_store(cluster_intensity(hour_statistics(profiles, labels)),
+    profiles, medoids = _profiles_and_medoids(spark, tables_dir)
+    return table_store(cluster_intensity(hour_statistics(profiles, medoids)),
                        product_path(spark, tables_dir, "profiles", "cluster_intensity"))
 
 
@@ -347,9 +348,9 @@ def profile_clustering_run(spark: SparkSession, tables_dir: str, k: int = K_TYPE
     table_store(spark.createDataFrame([(i, mid, prof) for i, (mid, prof) in enumerate(medoids, start=1)],
                                       "cluster_number int, medoid_marker_year string, profile array<bigint>"),
                 f"{out}/medoids")
-    labels = table_store(kmedoids_assign(profiles, medoids), f"{out}/cluster_marker")
-    table_store(cluster_count(profiles, labels), f"{out}/cluster_count")
-    return table_store(cluster_intensity(hour_statistics(profiles, labels)), f"{out}/cluster_intensity")
+    table_store(kmedoids_assign(profiles, medoids), f"{out}/cluster_marker")
+    table_store(cluster_count(profiles, medoids), f"{out}/cluster_count")
+    return table_store(cluster_intensity(hour_statistics(profiles, medoids)), f"{out}/cluster_intensity")
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------------------

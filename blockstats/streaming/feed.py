@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockstats.operators.profiles import HOURS_PER_WEEK, cells_to_matrix
-from blockstats.plans.profiles import cluster_count, default_medoids, feed_problems, kmedoids_assign
+from blockstats.plans.profiles import cluster_count, default_medoids, feed_problems
 from blockstats.session import product_path
 from blockstats.sources.tables import TURNOVER_COLUMNS
 from blockstats.streaming.versioned import (
@@ -97,7 +97,7 @@ def stream_cluster_count(spark: SparkSession, folder: str, out_dir: str | None =
     def refresh(cells: VersionedTable, batch_id: int) -> None:
         profiles = cells_to_matrix(cells.latest())
         medoids = default_medoids(profiles)
-        summary.commit(batch_id, cluster_count(profiles, kmedoids_assign(profiles, medoids)))
+        summary.commit(batch_id, cluster_count(profiles, medoids))
 
     _maintain_cells(spark, folder, "cluster_count", out_dir, after=refresh)
     latest = summary.latest()
