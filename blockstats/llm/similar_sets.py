@@ -205,14 +205,23 @@ def hashed_filter(df: DataFrame, key: Column) -> np.ndarray:
 
     Lets a scan skip most rows that a later exact join would drop.
     """
-    bits = df.select(F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)).alias("bit"))
+    return bit_vector(df.select(F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)).alias("bit")), FILTER_BITS)
+
+
+def bit_vector(bits: DataFrame, size: int) -> np.ndarray:
+    """A vector of ``size`` bits in which those listed in the column ``bit`` are set."""
     rows = bits.groupBy(F.expr("cast(bit div 32 as int)").alias("word")) \
         .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits")).toPandas()
-    vector = np.zeros(FILTER_BITS >> 5, dtype=np.uint32)
+    vector = np.zeros(size >> 5, dtype=np.uint32)
     vector[rows["word"].to_numpy()] = rows["bits"].to_numpy().astype(np.uint32)
     return vector
 
 
+def has_bit(vector: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    """Which of the given bits are set."""
+    return (vector[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1
+
+
 def list_arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
     """The rows of a list column as views of one array."""
     flat = column.combine_chunks()

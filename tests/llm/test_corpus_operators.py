@@ -181,15 +181,41 @@ def test_words_split_only_where_the_tokenizer_splits():
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def repeated_words(rows, size):
+    """For each id, the words that lie in a run of ``size`` words, or in a line, that occurred before."""
+    first, repeated = {}, defaultdict(set)
+    for i, text, *_ in rows:
+        w, at = words(text), 0
+        pieces = [(k, size) for k in range(len(w) - size + 1)]
+        for line in (text or "").split("\n"):
+            n = len(words(line))
+            pieces += [(at, n)] if 0 < n < size else []
+            at += n
+        for k, n in sorted(pieces):
+            j, before = first.setdefault(tuple(w[k:k + n]), (i, k))
+            if j != i or k - before >= n:
+                repeated[i] |= set(range(k, k + n))
+    return repeated
+
+
+def passage_runs(repeated, size):
+    """The runs of neighbouring repeated words, ``size`` or more: (id, first word, words)."""
+    for i, found in repeated.items():
+        begins = sorted(k for k in found if k - 1 not in found)
+        ends = sorted(k + 1 for k in found if k + 1 not in found)
+        yield from ((i, a, b - a) for a, b in zip(begins, ends) if b - a >= size)
+
+
 def test_repeated_passages(docs, rows):
     found = passage_dedup.find_repeated_passages(docs, min_words=20)
-    cut = defaultdict(list)
+    cut, got = defaultdict(list), []
     for r in found.collect():
-        passage = rows[r.doc_id][1][r.start:r.end]
+        text = rows[r.doc_id][1]
         cut[r.doc_id].append((r.start, r.end))
-        assert len(words(passage)) == r.n_words >= 20
-        kept = {tuple(words(x)) for i in r.first_ids for x in rows[i][1].split("\n")}
-        assert all(tuple(words(x)) in kept for x in passage.split("\n") if words(x))
+        assert words(text[r.start:r.end]) == words(text)[len(words(text[:r.start])):][:r.n_words]
+        assert r.n_lines == sum(1 for x in text[r.start:r.end].split("\n") if words(x))
+        got.append((r.doc_id, len(words(text[:r.start])), r.n_words))
+    assert sorted(got) == sorted(passage_runs(repeated_words(rows, 20), 20))
     first = {}
     for i, text, *_ in rows:
         for line in (text or "").split("\n"):
@@ -203,6 +229,19 @@ def test_repeated_passages(docs, rows):
         assert r.text == text
 
 
+def test_passages_that_begin_and_end_inside_lines(spark):
+    rng = random.Random(6)
+    prose = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage, short, period = prose(50), prose(49), prose(60)
+    rows = [(0, f"{prose(30)} {passage} {prose(30)}"), (1, f"{prose(7)}  {passage.upper()} é {prose(70)}"),
+            (2, f"é {prose(3)} {passage.replace(' ', chr(10), 9)} {prose(2)}"), (3, f"{prose(9)} {short} {prose(9)}"),
+            (4, f"{prose(8)} {short} {prose(8)}"), (5, " ".join([period] * 3)), (6, " ".join(["again"] * 120))]
+    found = passage_dedup.find_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    got = {r.doc_id: (rows[r.doc_id][1][r.start:r.end], r.n_lines, r.first_ids) for r in found.collect()}
+    assert got == {1: (passage.upper(), 1, [0]), 2: (passage.replace(" ", "\n", 9), 10, [0]),
+                   5: (f"{period} {period}", 1, [5]), 6: (" ".join(["again"] * 70), 1, [6])}
+
+
 def test_digest_index_across_deliveries(spark, docs, rows):
     digests = digest_index.text_digests(docs)
     path = fresh_path(spark, "test-index")
