@@ -41,6 +41,10 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
         found = split_words(block.data, begins)
         return begins, shingles(found, len(begins) - 1, words)
 
+    def lines_in_texts(block, begins):
+        row = np.searchsorted(block.offsets, begins[:-1], side="right") - 1
+        return row, np.arange(len(row)) - np.searchsorted(begins, block.offsets[row])
+
     def hashes_of(batch):
         for block in text_blocks(batch.column(0)):
             yield line_shingles(block)[1][1]
@@ -52,8 +56,7 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
             for block in text_blocks(batch.column(1)):
                 begins, (unit, hashes) = line_shingles(block)
                 sets = sim.rarity_sorted_sets(unit, hashes, len(begins) - 1, classes)
-                row = np.searchsorted(block.offsets, begins[:-1], side="right") - 1
-                line = np.arange(len(row)) - np.searchsorted(begins, block.offsets[row])
+                row, line = lines_in_texts(block, begins)
                 used = pa.array(np.flatnonzero(sets.sizes))
                 yield pa.record_batch([
                     batch.column(0).take(pa.array(row + block.first_row)), pa.array(line.astype(np.int32)),
@@ -74,23 +77,27 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     def candidate_sets(batches):
         for batch in batches:
-            bit = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((wanted[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1))
+            batch = batch.filter(pa.array(sim.has_bit(wanted, batch.column(0).to_numpy() & (32 * len(wanted) - 1))))
             for block in text_blocks(batch.column(1)):
                 begins, (unit, hashes) = line_shingles(block)
+                row, line = lines_in_texts(block, begins)
                 sets = distinct_sets(unit, hashes, hashes, len(begins) - 1)
                 keys = pa.ListArray.from_arrays(pa.array(sets.starts.astype(np.int32)), pa.array(sets.keys.view(np.int64)))
-                yield pa.record_batch([pa.array(sets.digests()), keys], names=["item", "keys"]) \
+                yield pa.record_batch([
+                    pa.array(sets.digests()), batch.column(0).take(pa.array(row + block.first_row)),
+                    pa.array(line.astype(np.int32)), keys], names=["item", "document", "line", "keys"]) \
                     .filter(pa.array(sets.sizes > 0))
 
-    bit = F.pmod(F.xxhash64("id"), F.lit(sim.FILTER_BITS))
-    sets = map_arrow(source.select("id", "text", bit.alias("bit")), candidate_sets, "item bigint, keys array<bigint>")
-    groups = sim.comparison_groups(members).join(candidates.select("item", "first"), "item")
+    sets = map_arrow(source.select(F.xxhash64("id").alias("document"), "text"), candidate_sets,
+                     "item bigint, document bigint, line int, keys array<bigint>")
+    groups = sim.comparison_groups(members).join(candidates.select(
+        "item", F.col("first.id").alias("id"), F.xxhash64("first.id").alias("document"), "first.line"), "item")
 
     def compare(table: pa.Table) -> pa.Table:
         return _earlier_lines(table, similarity)
 
-    similar = sets.join(groups, "item").select("item", "keys", "first.id", "first.line", "group", "i", "j") \
+    similar = sim.sets_to_compare(sets, groups, ["document", "line"]) \
+        .select("item", "keys", "id", "line", "group", "i", "j") \
         .groupBy("group", "i", "j").applyInArrow(compare, f"item bigint, id {kind}, line int") \
         .groupBy("item").agg(F.min(F.struct("id", "line")).alias("near"))
     first = F.coalesce("near", "first")

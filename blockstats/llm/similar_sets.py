@@ -26,7 +26,7 @@ from blockstats.llm.text_sets import Sets, distinct_sets
 RARITY_BUCKETS = 1 << 18
 LIST_PAIRS = 400
 BLOCK_SETS = 1000
-FILTER_BITS = 1 << 24
+LEAST_FILTER_BITS, MOST_FILTER_BITS = 1 << 24, 1 << 28
 
 
 def needed_overlap(a, b, similarity: Fraction):
@@ -201,11 +201,13 @@ def comparison_groups(members: DataFrame) -> DataFrame:
 
 
 def hashed_filter(df: DataFrame, key: Column) -> np.ndarray:
-    """A bit vector of fixed size that holds every key of ``df``, and some others by chance.
+    """A bit vector that holds the ``xxhash64`` of every key of ``df``, and some others by chance.
 
-    Lets a scan skip most rows that a later exact join would drop.
+    Lets a scan skip most rows that a later exact join would drop. It has 16 bits or more for each row
+    of ``df``, up to a size that every task can hold.
     """
-    return bit_vector(df.select(F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)).alias("bit")), FILTER_BITS)
+    size = min(MOST_FILTER_BITS, max(LEAST_FILTER_BITS, 1 << (16 * df.count()).bit_length()))
+    return bit_vector(df.select(F.xxhash64(key).bitwiseAND(F.lit(size - 1)).alias("bit")), size)
 
 
 def bit_vector(bits: DataFrame, size: int) -> np.ndarray:
@@ -222,6 +224,18 @@ def has_bit(vector: np.ndarray, bit: np.ndarray) -> np.ndarray:
     return (vector[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1
 
 
+def sets_to_compare(sets: DataFrame, groups: DataFrame, place: list[str]) -> DataFrame:
+    """``groups`` with the ``keys`` of their items, each taken from one copy only.
+
+    ``sets`` has a row for every copy of an item that was read. ``place`` names the columns, none of them
+    null, that tell where a copy lies, and in ``groups`` where the item's first copy lies. Rows that share
+    a place are copies too, so one of them is kept.
+    """
+    on = ["item", *place]
+    once = sets.join(groups.select(on).distinct(), on).groupBy(on).agg(F.first("keys").alias("keys"))
+    return once.join(groups, on)
+
+
 def list_arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
     """The rows of a list column as views of one array."""
     flat = column.combine_chunks()

@@ -102,6 +102,31 @@ def test_repeated_lines(docs, rows):
         assert texts.get(i, "gone") == (text if not touched else left if words(left) else "gone")
 
 
+def test_copies_are_compared_once(spark, monkeypatch):
+    rng = random.Random(7)
+    prose = lambda: [f"w{rng.randrange(10**6)}" for _ in range(60)]
+    common, own = prose(), [prose() for _ in range(20)]
+    changed = lambda text: " ".join(text[:-1] + ["changed"])
+
+    def once(compare):
+        def checked(table, similarity):
+            items = table.column("item").to_pylist()
+            assert len(items) == len(set(items)), "a set came more than once"
+            return compare(table, similarity)
+        return checked
+
+    monkeypatch.setattr(line_dedup, "_earlier_lines", once(line_dedup._earlier_lines))
+    monkeypatch.setattr(ngram_join, "_linked_sets", once(ngram_join._linked_sets))
+    rows = [(i, " ".join(common) + "\n" + " ".join(text)) for i, text in enumerate(own)]
+    rows += [(20 + i, changed(text)) for i, text in enumerate([common, *own])]
+    lines = line_dedup.find_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert sorted(map(tuple, lines.collect())) == sorted(
+        [(i, 0, 0, 0) for i in range(1, 20)] + [(20, 0, 0, 0)] + [(21 + i, 0, i, 1) for i in range(20)])
+    rows = [(None, " ".join(common))] * 20 + [(1, changed(common)), (2, "other")]
+    linked = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert Counter(r.component_id for r in linked.collect()) == {1: 21, 2: 1}
+
+
 def test_mixing_meets_water_filled_targets(docs, rows):
     size = {r[0]: len(words(r[1])) for r in rows}
     total, weight = Counter(), {"a": 5.0, "b": 2.0, None: 1.0}
