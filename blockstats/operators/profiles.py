@@ -67,7 +67,8 @@ def matrix_to_long(profiles: DataFrame, entity: str = "marker_year") -> DataFram
 
 def l1_to(profile: Column, medoid: Sequence[int]) -> Column:
     """Manhattan distance from each profile to one fixed medoid, as a JVM expression."""
-    m = F.array(*[F.lit(int(v)).cast("bigint") for v in medoid])
+    # one expression text, as a call for each of the numbers would take longer than the query
+    m = F.expr(f"cast(array({', '.join(str(int(v)) for v in medoid)}) AS array<bigint>)")
     diffs = F.zip_with(profile, m, lambda a, b: F.abs(a - b))
     return F.aggregate(diffs, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Row
 
 from blockstats.functions.names import clean_name, clean_names, panel_name
-from blockstats.operators.kmedoids import kmedoids_fit, l1_matrix, sampled_candidates
+from blockstats.operators.kmedoids import kmedoids_fit, l1_matrix, near_pairs, sampled_candidates
 from blockstats.operators.loess import kd_vertices, loess_grid
 from blockstats.operators.numbering import row_numbers
 from blockstats.operators.spatial import reproject
@@ -73,6 +73,24 @@ def test_kmedoids_candidate_blocks_agree_with_one_block(spark):
     assert whole.medoid_ids == blocked.medoid_ids
 
 
+def test_kmedoids_with_repeated_profiles_and_few_rows(spark):
+    x = np.array([[5, 0, 1]] * 4 + [[0, 9, 9]] * 3)
+    result = kmedoids_fit(_profiles(spark, x), 4, block_size=2)
+    assert (result.cost, len(set(result.medoid_ids))) == (0, 4)
+    one = kmedoids_fit(_profiles(spark, x), 1)
+    assert one.cost == min(_cost(x, [i]) for i in range(7)) and one.swaps == 0
+    assert len(kmedoids_fit(_profiles(spark, x), 9).medoid_ids) == 7
+    assert kmedoids_fit(_profiles(spark, x).where("false"), 2).medoid_ids == []
+
+
+def test_pairs_skipped_by_the_bound_are_not_near():
+    rng = np.random.default_rng(8)
+    x, c = rng.integers(0, 40, (30, 168)) * rng.integers(0, 9, (30, 1)), rng.integers(0, 40, (25, 168)) * rng.integers(0, 9, (25, 1))
+    within, d = rng.integers(0, 40_000, 30), l1_matrix(x, c)
+    i, j, distance = near_pairs(x, c, within)
+    assert sorted(zip(i, j, distance)) == sorted((a, b, d[a, b]) for a, b in np.argwhere(d < within[:, None]))
+
+
 def test_kmedoids_no_single_swap_improves(spark):
     rng = np.random.default_rng(3)
     x = rng.integers(0, 9, size=(25, 4))
