@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -17,8 +18,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Gives back to the system what a finished task has freed: workers live on and would keep it for the next stage."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def map_arrow(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
               schema: str) -> DataFrame:
-    """``mapInArrow`` with this package available to the workers."""
+    """``mapInArrow`` with this package available to the workers, which release their memory after each task."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(task, schema)
+
+    def run(batches):
+        yield from task(batches)
+        release_memory()
+
+    return df.mapInArrow(run, schema)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +30,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_POWERS: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+    powers = []
+    for base in (_RADIX, _RADIX_INVERSE):
+        steps = np.full(n, base, dtype=np.uint64)
+        steps[0] = 1
+        powers.append(np.multiply.accumulate(steps))
+    return powers[0], powers[1]
 
 
-def _powers(n: int) -> list[np.ndarray]:
-    if len(_POWERS[0]) < n:
-        for k, base in enumerate((_RADIX, _RADIX_INVERSE)):
-            steps = np.full(n, base, dtype=np.uint64)
-            steps[0] = 1
-            _POWERS[k] = np.multiply.accumulate(steps)
-    return _POWERS
+_usual_powers = cache(lambda: _powers_up_to(2 * BLOCK_BYTES))
+
+
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the radix and of its inverse; those that only a very long text needs are not kept."""
+    return _usual_powers() if n <= 2 * BLOCK_BYTES else _powers_up_to(n)
 
 
 @dataclass
@@ -103,8 +109,9 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower:
     powers, inverses = _powers(n + 1)
     sums = np.zeros(n + 1, dtype=np.uint64)
     folded = data + ((data - np.uint8(65)) < 26) * np.uint8(32) if lower else data
-    np.cumsum(folded * powers[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    # no byte counts as 0, or a range would hash like one with NUL characters after it
+    np.cumsum((folded + np.uint64(1)) * powers[:n], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
 def split_words(data: np.ndarray, unit_offsets: np.ndarray, lower: bool = True) -> Words:
