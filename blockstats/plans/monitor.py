@@ -4,6 +4,7 @@ a latest-state table upserted snapshot by snapshot, and the changes between copi
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,33 +33,63 @@ def snapshot_scan(spark: SparkSession, path: str, day: str) -> DataFrame:
             .where(F.col("snapshot") == F.lit(day)).select(*DEVELOPMENT_COLUMNS))
 
 
-def _stored_days(spark: SparkSession, progress_path: str) -> set[str]:
+def copy_marks(developments: DataFrame) -> dict[str, int]:
+    """A mark for each day's copy that changes when the copy does.
+
+    It is made of the path, size and time of change of the files that hold the day, so only the column
+    ``snapshot`` is read. Rows that come from no file are marked by their content instead.
+    """
+    dated = developments.where("snapshot is not null")
+    file = [f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]
     try:
-        rows = spark.read.schema("day string").parquet(progress_path).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    return {r["day"] for r in rows}
+        parts = dated.select("snapshot", F.xxhash64(*file).alias("part")).distinct()
+    except AnalysisException:
+        parts = dated.select("snapshot", F.xxhash64(*DEVELOPMENT_COLUMNS).alias("part"))
+    marks = parts.groupBy("snapshot").agg(F.sum(F.col("part").cast("decimal(38,0)")).cast("string").alias("mark"))
+    return {r["snapshot"]: r["mark"] for r in marks.collect()}
+
+
+class _Progress:
+    """What a job has finished, in the order of its steps; a later entry for a day replaces an earlier one."""
+
+    _SCHEMA = "day string, mark string, step bigint, start bigint"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        try:
+            rows = spark.read.schema(self._SCHEMA).parquet(path).collect()
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = []
+        self.entries = sorted(rows, key=lambda r: r["step"] or 0)
+
+    def marks(self, start: int = 0) -> dict[str, str]:
+        """The last mark of each day, among entries made since the given start."""
+        return {r["day"]: r["mark"] for r in self.entries if (r["start"] or 0) >= start}
+
+    def record(self, day: str, mark: str, start: int = 0) -> None:
+        step = 1 + max((r["step"] or 0 for r in self.entries), default=0)
+        entry = self._spark.createDataFrame([(day, mark, step, start)], self._SCHEMA)
+        entry.write.mode("append").parquet(self._path)
+        self.entries += entry.collect()
 
 
 def snapshot_refresh(spark: SparkSession, developments: DataFrame, store: str) -> DataFrame:
     """Stores each dated copy in its own partition, one day at a time in date order.
 
-    A day is written with dynamic partition overwrite (only its folder is replaced, and the
-    new files appear when the write commits), then recorded in a progress table. A restart
-    skips recorded days; a day interrupted before its record is simply written again, which
-    replaces it. Returns per-day row and project counts of the store.
+    A day is written with dynamic partition overwrite (only its folder is replaced, and the new files
+    appear when the write commits), then recorded with the mark of its copy. A restart skips days whose
+    copy is stored already; one that has been replaced since, or was interrupted before its record, is
+    written again. Returns per-day row and project counts of the store, none for an empty input.
     """
-    data_path, progress_path = f"{store}/data", f"{store}/progress"
-    days = sorted(r[0] for r in developments.select("snapshot").distinct().collect())
-    done = _stored_days(spark, progress_path)
-    for day in days:
-        if day in done:
-            continue
-        snapshot_store(developments.where(F.col("snapshot") == F.lit(day)), data_path)
-        spark.createDataFrame([(day,)], "day string").write.mode("append").parquet(progress_path)
-    stored = spark.read.schema(DEVELOPMENT_SCHEMA).parquet(data_path)
+    data_path, progress = f"{store}/data", _Progress(spark, f"{store}/progress")
+    done = progress.marks()
+    for day, mark in sorted(copy_marks(developments).items()):
+        if done.get(day) != mark:
+            snapshot_store(developments.where(F.col("snapshot") == F.lit(day)), data_path)
+            progress.record(day, mark)
+    stored = spark.read.schema(DEVELOPMENT_SCHEMA).parquet(data_path) if progress.entries else developments
     return stored.groupBy("snapshot").agg(F.count(F.lit(1)).alias("row_count"),
                                           F.countDistinct("development_key").alias("project_count"))
 
@@ -90,21 +121,26 @@ def latest_upsert_by_snapshot(spark: SparkSession, developments: DataFrame, stor
     before it and one copy, then recorded with its day in a progress table; a restart resumes after
     the last recorded version (an unrecorded, interrupted version is rewritten whole). A back-filled
     copy, older than some already applied, is merged like any other.
+
+    If a copy that was applied has been replaced or withdrawn since, its old rows cannot be taken out of
+    the state, so all copies are applied again from the first. Without any copy the result is empty.
     """
-    days = sorted(r[0] for r in developments.select("snapshot").distinct().collect())
-    progress_path = f"{store}/progress"
-    done = _stored_days(spark, progress_path)
-    version = len(done)
-    state = spark.read.parquet(f"{store}/v{version:05d}") if done else None
-    for day in days:
-        if day in done:
-            continue
-        version += 1
-        merged = merge_latest(state, developments.where(F.col("snapshot") == F.lit(day)))
-        merged.write.mode("overwrite").parquet(f"{store}/v{version:05d}")
-        spark.createDataFrame([(day,)], "day string").write.mode("append").parquet(progress_path)
-        state = spark.read.parquet(f"{store}/v{version:05d}")
-    return state.select(*LATEST_COLUMNS)
+    marks = copy_marks(developments)
+    progress = _Progress(spark, f"{store}/progress")
+    last = progress.entries[-1] if progress.entries else None
+    start = last["start"] or 0 if last else 0
+    done = progress.marks(start)
+    if any(marks.get(day) != mark for day, mark in done.items()):
+        start, done = last["step"] or 0, {}
+    version = lambda step: f"{store}/v{step:05d}"
+    state = spark.read.parquet(version(last["step"])) if done else None
+    for day, mark in sorted(marks.items()):
+        if day not in done:
+            path = version(1 + max((r["step"] or 0 for r in progress.entries), default=0))
+            merge_latest(state, developments.where(F.col("snapshot") == F.lit(day))).write.mode("overwrite").parquet(path)
+            progress.record(day, mark, start)
+            state = spark.read.parquet(path)
+    return (merge_latest(None, developments) if state is None else state).select(*LATEST_COLUMNS)
 
 
 # --- changes between copies -----------------------------------------------------------------

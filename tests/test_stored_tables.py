@@ -103,3 +103,45 @@ def test_deleted_attribute_rows_keep_their_place():
     field = b"name".ljust(11, b"\0") + b"C" + bytes(4) + bytes([3]) + bytes(15)
     head = bytes([3, 0, 0, 0]) + struct.pack("<IHH", 3, 32 + 32 + 1, 4) + bytes(20)
     assert read_dbf(head + field + b"\r" + b" one" + b"*two" + b" six") == [{"name": "one"}, None, {"name": "six"}]
+
+
+def same_state(got, table):
+    """The state holds each project's row of its latest copy."""
+    expected = monitor.merge_latest(None, table).select(got.columns).toPandas()
+    assert_same_rows(got, expected)
+
+
+def test_monitor_jobs_apply_replaced_copies_and_skip_others(spark, layouts, tmp_path, monkeypatch):
+    single, _ = layouts
+    tables, latest, refresh = str(tmp_path), str(tmp_path / "latest"), str(tmp_path / "refresh")
+    path = os.path.join(tables, "developments.parquet")
+    whole = read(spark, single, "developments")
+    whole.write.parquet(path)
+    first = monitor.developments_latest_upsert_from_tables(spark, tables, latest)
+    same_state(first, whole)
+    monitor.snapshot_refresh_run(spark, tables, refresh)
+
+    applied = []
+    merge = monitor.merge_latest
+    monkeypatch.setattr(monitor, "merge_latest", lambda *a: applied.append(1) or merge(*a))
+    monitor.developments_latest_upsert_from_tables(spark, tables, latest)
+    assert applied == []
+
+    # the copies come again with other values, one day is withdrawn and one is new
+    changed = whole.where("snapshot <> '190614'").withColumn("car_spaces", F.lit(7).cast("bigint"))
+    changed = changed.union(changed.where("snapshot = '221209'").withColumn("snapshot", F.lit("230601"))).checkpoint()
+    changed.write.mode("overwrite").parquet(path)
+    spark.catalog.refreshByPath(path)
+    monkeypatch.setattr(monitor, "merge_latest", merge)
+    same_state(monitor.developments_latest_upsert_from_tables(spark, tables, latest), changed)
+    assert first.count() > 0
+    monitor.snapshot_refresh_run(spark, tables, refresh)
+    assert {r[0] for r in monitor.snapshot_scan(spark, f"{refresh}/data", "221209").select("car_spaces").distinct().collect()} == {7}
+
+
+def test_monitor_jobs_take_an_empty_table(spark, layouts, tmp_path):
+    single, _ = layouts
+    read(spark, single, "developments").limit(0).write.parquet(str(tmp_path / "developments.parquet"))
+    for n in range(2):
+        assert monitor.developments_latest_upsert_from_tables(spark, str(tmp_path), str(tmp_path / "latest")).count() == 0
+        assert monitor.snapshot_refresh_run(spark, str(tmp_path), str(tmp_path / "refresh")).count() == 0
