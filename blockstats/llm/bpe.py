@@ -1,11 +1,14 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
-Byte-pair merges never cross from one word into the next, and text repeats its words. So each task
-splits its texts into words, encodes every distinct word once, and joins the ids back to the texts by
-position. Decoding looks each id up in the vocabulary's table of pieces. The ids equal those of the
-tokenizers library on the whole text.
+Byte-pair merges never cross from one word into the next, and text repeats its words. So Spark counts the
+distinct words of all texts, encodes each frequent one once, and hands the tasks that table, whose size is
+bounded. Texts are split into words and get their ids by position. Decoding looks each id up in the
+vocabulary's table of pieces. The ids equal those of the tokenizers library on the whole text.
 
-A word here ends before a single space that stands between two characters other than white space: no
+Words that are too rare for the table, most of which occur only once, are encoded where they occur. To
+join them across the cluster would move every text that has one, which is nearly all.
+
+A word here ends before a single space that stands between two characters that cannot be white space: no
 split rule of a byte-level tokenizer looks across such a place.
 """
 
@@ -14,28 +17,65 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
-from array import array
-from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from blockstats.llm.tables import map_arrow
+from blockstats.llm.tables import map_arrow, stored
+from blockstats.llm.word_counts import count_units, frequent_words, text_slices
+
+TABLE_WORDS = 1 << 20
+# first bytes of the characters beyond ASCII among which all other white space lies
+_MAYBE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
-TABLE_WORDS = 600_000
-_TABLES: dict[str, WordTable] = {}
-_BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
-_RARE_SPACE = re.compile(r"[^\S \n]")
 
+def split_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """(codes, starts, distinct words): text ``r`` is made of the words ``codes[starts[r]:starts[r + 1]]``.
 
-def split_text(text: str) -> list[str]:
-    """The words of a text, each with the space before it; joined together they are the text."""
-    first, *rest = text.split(" ")
-    if not first or "" in rest or " \n" in text or "\n " in text or _RARE_SPACE.search(text):
-        return _BETWEEN_WORDS.split(text)
-    return [first, *[" " + word for word in rest]]
+    Each word has the space before it, so joined together the words are the text.
+    """
+    texts = pc.fill_null(texts, "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    raw = texts.buffers()[2]
+    data = np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]] if raw is not None and raw.size else np.zeros(0, np.uint8)
+    offsets = offsets - offsets[0]
+    opens = np.zeros(len(data) + 1, dtype=bool)
+    if len(data) > 2:
+        visible, lead = data > 32, _MAYBE_SPACE[data]
+        after = visible.copy()
+        after[1:] &= ~lead[:-1]
+        after[2:] &= ~lead[:-2]
+        opens[1:-2] = (data[1:-1] == 32) & after[:-2] & visible[2:] & ~lead[2:]
+        ends = offsets[1:]
+        opens[np.maximum(ends - 1, 0)] = False
+    opens[offsets] = True
+    begins = np.flatnonzero(opens[:-1])
+    bounds = np.append(begins, len(data)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(begins), pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
+    return words.indices.to_numpy(), np.searchsorted(begins, offsets), words.dictionary
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer
+
+
+def encode_words(words: pa.Array, tokenizer_json: str) -> pa.ListArray:
+    """The ids of each word."""
+    found = [e.ids for e in _tokenizer(tokenizer_json).encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+    bounds = np.concatenate([[0], np.cumsum([len(ids) for ids in found])]).astype(np.int32)
+    flat = np.fromiter((i for ids in found for i in ids), np.int32, count=bounds[-1])
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))
 
 
 def byte_pieces(tokenizer_json: str) -> list[bytes]:
@@ -55,63 +95,71 @@ def byte_pieces(tokenizer_json: str) -> list[bytes]:
     return pieces
 
 
+@dataclass
 class WordTable:
-    """Distinct words met so far with their ids.
-
-    The first ``TABLE_WORDS`` words stay, which are nearly all words that occur often. Beyond them a word
-    is encoded once for each text that has it, so memory is bounded and no word is lost.
-    """
+    """Frequent words with their ids, and the tokenizer for all others."""
 
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._ids: dict[str, bytes] = {}
+    tokenizer_json: str
+    words: pa.Array
+    ids: pa.ListArray
 
     @staticmethod
-    def of_worker(tokenizer_json: str) -> WordTable:
-        """The table that a worker process keeps for this tokenizer from one task to the next."""
-        if tokenizer_json not in _TABLES:
-            _TABLES.clear()
-            _TABLES[tokenizer_json] = WordTable(tokenizer_json)
-        return _TABLES[tokenizer_json]
-
-    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
-        """The ids of each text."""
-        for text in texts:
-            words = split_text(text)
-            new = list(set(words).difference(self._ids))
-            found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            ids = {word: array("I", encoded.ids).tobytes() for word, encoded in zip(new, found)}
-            if len(self._ids) < TABLE_WORDS:
-                self._ids.update(ids)
-                joined = b"".join(map(self._ids.__getitem__, words))
-            else:
-                table = self._ids
-                joined = b"".join([ids[word] if word in ids else table[word] for word in words])
-            yield np.frombuffer(joined, dtype=np.uint32)
-
-
-def encode_documents(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    def of_texts(texts: DataFrame, tokenizer_json: str, most: int = TABLE_WORDS) -> WordTable:
+        """Counts the words of the first column of ``texts`` and encodes the ``most`` frequent, each once."""
+
+        def units_of(column):
+            codes, _, distinct = split_texts(column)
+            return codes, distinct
+
+        def encode(batches):
+            for batch in batches:
+                yield pa.record_batch([batch.column(0), encode_words(batch.column(0), tokenizer_json)], names=["word", "ids"])
+
+        counts = stored(count_units(texts, units_of), "word-counts")
+        # a word that occurs once is encoded where it occurs
+        frequent = frequent_words(counts.filter("n > 1"), most).select("word")
+        table = map_arrow(frequent, encode, "word string, ids array<int>").toArrow().combine_chunks()
+        words, ids = (pa.concat_arrays(table.column(k).chunks) if table.num_rows else pa.array([], table.schema.types[k])
+                      for k in range(2))
+        return WordTable(tokenizer_json, words, ids)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, starts): the ids of text ``r`` are ``ids[starts[r]:starts[r + 1]]``."""
+        codes, starts, distinct = split_texts(texts)
+        place = pc.index_in(distinct, value_set=self.words)
+        rare = np.flatnonzero(place.is_null().to_numpy(zero_copy_only=False))
+        place = pc.fill_null(place, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        others = encode_words(distinct.take(pa.array(rare)), self.tokenizer_json)
+        place[rare] = len(self.words) + np.arange(len(rare))
+
+        known, more = (x.flatten().to_numpy() for x in (self.ids, others))
+        first = np.concatenate([self.ids.offsets.to_numpy()[:-1], len(known) + others.offsets.to_numpy()[:-1].astype(np.int64)])
+        length = np.concatenate([np.diff(self.ids.offsets.to_numpy()), np.diff(others.offsets.to_numpy())])
+        first, length = first[place], length[place]
+        ends = np.concatenate([[0], np.cumsum(length[codes], dtype=np.int64)])
+        return np.concatenate([known, more])[_ranges(first[codes], length[codes])], ends[starts]
+
+
+def _ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """``first[k]``, ``first[k] + 1``, … for ``length[k]`` numbers, one range after another."""
+    ends = np.cumsum(length, dtype=np.int64)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + length, length)
+
+
+def encode_documents(docs: DataFrame, tokenizer_json: str, text_column: str = "text") -> DataFrame:
     """``docs`` with a column ``ids`` (array of int): the text's token ids. A null text counts as empty.
 
     ``tokenizer_json`` is the content of a byte-level tokenizer file of the tokenizers library, a few
     megabytes at most. No special tokens are added; one that is written in a text gets its own id.
     """
     others = [c for c in docs.columns if c != "ids"]
+    table = WordTable.of_texts(docs.select(text_column), tokenizer_json)
 
     def encode(batches):
-        table = WordTable.of_worker(tokenizer_json)
-        for batch in batches:
-            for start in range(0, len(batch), 200):
-                part = batch.slice(start, 200)
-                texts = [t or "" for t in part.column(others.index(text_column)).to_pylist()]
-                ids = list(table.encode(texts))
-                offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-                column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
+        for whole in batches:
+            for part in text_slices(whole, others.index(text_column)):
+                ids, starts = table.encode(part.column(others.index(text_column)))
+                column = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
                 yield pa.record_batch([*part.columns, column], names=[*others, "ids"])
 
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others)
@@ -145,17 +193,19 @@ def encode_and_check(docs: DataFrame, tokenizer_json: str, id_column: str = "doc
     """
     pieces = byte_pieces(tokenizer_json)
     kind = docs.schema[id_column].dataType.simpleString()
+    table = WordTable.of_texts(docs.select(text_column), tokenizer_json)
 
     def digest(batches):
-        table = WordTable.of_worker(tokenizer_json)
-        for batch in batches:
-            rows = []
-            for ids in table.encode(t or "" for t in batch.column(1).to_pylist()):
-                decoded = b"".join(map(pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
-                rows.append((len(ids), hashlib.sha256(ids.astype("<u4")).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
-            n, encoded, decoded = zip(*rows) if rows else ((), (), ())
-            yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(encoded, pa.string()),
-                                   pa.array(decoded, pa.string())], names=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        for whole in batches:
+            for part in text_slices(whole, 1):
+                ids, starts = table.encode(part.column(1))
+                encoded, decoded = [], []
+                for a, b in zip(starts[:-1], starts[1:]):
+                    encoded.append(hashlib.sha256(ids[a:b].astype("<u4")).hexdigest())
+                    text = b"".join(map(pieces.__getitem__, ids[a:b].tolist())).decode("utf-8", "replace")
+                    decoded.append(hashlib.sha256(text.encode()).hexdigest())
+                yield pa.record_batch([part.column(0), pa.array(np.diff(starts)), pa.array(encoded, pa.string()),
+                                       pa.array(decoded, pa.string())], names=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return map_arrow(docs.select(id_column, text_column), digest,
                      f"id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string").withColumnRenamed("id", id_column)

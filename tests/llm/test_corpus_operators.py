@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -199,11 +200,14 @@ def test_words_split_only_where_the_tokenizer_splits():
     from tokenizers import Tokenizer
 
     described = bpe.read_tokenizer()
-    tokenizer, table, rng = Tokenizer.from_str(described), bpe.WordTable(described), random.Random(5)
-    parts = ["a", "B2", "'s", "1", " ", "  ", "\n", "\t", " ", "é", "漢", "<|endoftext|>", "!", " ", "\u0085"]
+    tokenizer, rng = Tokenizer.from_str(described), random.Random(5)
+    parts = ["a", "B2", "'s", "1", " ", "  ", "\n", "\t", " ", "é", "漢", "<|endoftext|>", "!", " ", "\u0085", "\u3000", "\u2019", "\x1f"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(5000)]
-    for text, ids in zip(texts, table.encode(texts)):
-        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    known = pa.array(["a", " a", " B2", " é"])
+    for words in (known, known[:0]):
+        ids, starts = bpe.WordTable(described, words, bpe.encode_words(words, described)).encode(pa.array(texts))
+        for text, a, b in zip(texts, starts[:-1], starts[1:]):
+            assert ids[a:b].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def repeated_words(rows, size):
