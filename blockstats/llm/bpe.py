@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from blockstats.llm.tables import map_arrow, stored
 from blockstats.llm.word_counts import count_units, frequent_words, text_slices
 
-TABLE_WORDS = 1 << 20
+TABLE_WORDS = 1 << 18
 # first bytes of the characters beyond ASCII among which all other white space lies
 _MAYBE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 

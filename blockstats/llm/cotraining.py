@@ -3,16 +3,18 @@
 One sees the content (which pairs of neighbouring bytes occur how often), the other the metadata and
 layout (source, language, length, lines, shares of
 character classes, stutter). Each is fitted on the labelled
-documents; in every round it then labels the unlabelled documents it is surest of for the other one.
-Both are calibrated on labelled documents set aside, and their calibrated views are combined.
+documents; in every round it then labels all other documents, and the other one learns from those it is
+sure of. Both are calibrated on labelled documents set aside, and their calibrated views are combined.
 
-Fitting uses a bounded sample, drawn by a seeded hash of the ids: ``MAX_LABELLED`` labelled and
-``MAX_UNLABELLED`` unlabelled documents. Every document is scored, over its whole text.
+Every document is scored in every round, over its whole text. Only the rows that a classifier is fitted on
+are bounded: ``MAX_LABELLED`` labelled documents, and of the sure ones a sample of about ``MAX_LESSONS``,
+spread over sources and classes, so that a small source counts as much as a large one.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,14 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockstats.llm.tables import map_arrow
+from blockstats.llm.tables import map_arrow, release_memory
 from blockstats.llm.text_sets import TextBlock, split_words, text_blocks
 
 MAX_LABELLED = 8000
-MAX_UNLABELLED = 8000
+MAX_LESSONS = 8000
 CONTENT_SIZE = 512
 NAME_SIZE = 32
 ROUNDS = 3
+SURE = 0.95
 
 
 def content_view(block: TextBlock) -> np.ndarray:
@@ -114,30 +117,33 @@ class QualityModel:
         return _sigmoid(_logit(self.combination, np.clip(views, -20, 20)))
 
 
-def co_train(content: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS,
-             sure: float = 0.95) -> QualityModel:
-    """Fits both views. ``labels`` holds 1, 0, or nan for unlabelled rows."""
-    labelled = np.flatnonzero(~np.isnan(labels))
-    held_out, fitted = labelled[::4], np.setdiff1d(labelled, labelled[::4])
+@dataclass
+class Lessons:
+    """Rows of one view with the labels that the other view's classifier gave them."""
+
+    rows: np.ndarray
+    labels: np.ndarray
+
+
+def co_train(content: np.ndarray, metadata: np.ndarray, labels: np.ndarray,
+             teach: Callable[[list[np.ndarray], float], list[Lessons]], rounds: int = ROUNDS) -> QualityModel:
+    """Fits both views on labelled rows and on what they teach each other.
+
+    ``teach`` takes the two classifiers and the share of good labels, and gives the lessons for each view.
+    """
+    held_out, fitted = np.arange(len(labels))[::4], np.flatnonzero(np.arange(len(labels)) % 4)
     if any(len(np.unique(labels[rows])) < 2 for rows in (held_out, fitted)):
         return QualityModel(None, None, None)
-    free = np.flatnonzero(np.isnan(labels))
     views = [content, metadata]
-    taught = [np.full(len(free), np.nan), np.full(len(free), np.nan)]
-    models: list[np.ndarray] = []
-    for _ in range(rounds + 1):
-        models = []
-        for view, lesson in zip(views, taught):
-            known = ~np.isnan(lesson)
-            rows = np.concatenate([fitted, free[known]])
-            weight = np.concatenate([np.ones(len(fitted)), np.full(known.sum(), 0.5)])
-            models.append(fit_logistic(view[rows], np.concatenate([labels[fitted], lesson[known]]), weight))
-        for k, (view, model) in enumerate(zip(views, models)):
-            p = _sigmoid(_logit(model, view[free]))
-            taught[1 - k] = np.where(p >= sure, 1.0, np.where(p <= 1 - sure, 0.0, np.nan))
+    lessons = [Lessons(view[:0], labels[:0]) for view in views]
+    for number in range(rounds + 1):
+        models = [fit_logistic(np.concatenate([view[fitted], lesson.rows]), np.concatenate([labels[fitted], lesson.labels]),
+                               np.concatenate([np.ones(len(fitted)), np.full(len(lesson.labels), 0.5)]))
+                  for view, lesson in zip(views, lessons)]
+        if number < rounds:
+            lessons = teach(models, float(labels[fitted].mean()))
     calibration = np.clip(np.column_stack([_logit(m, v[held_out]) for m, v in zip(models, views)]), -20, 20)
-    return QualityModel(*models, fit_logistic(calibration, labels[held_out], np.ones(len(held_out)),
-                                              balanced=False))
+    return QualityModel(*models, fit_logistic(calibration, labels[held_out], np.ones(len(held_out)), balanced=False))
 
 
 def _views(batch: pa.RecordBatch):
@@ -148,33 +154,81 @@ def _views(batch: pa.RecordBatch):
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fits the classifiers on a bounded sample of ``docs`` (doc_id, text, source, lang) and ``labels`` (doc_id, quality).
+    """Fits the classifiers on ``docs`` (doc_id, text, source, lang) and ``labels`` (doc_id, quality).
 
     Labels with a null id or quality are ignored; of several labels for one document the lowest holds.
     """
-    order = F.xxhash64(F.lit(5), "doc_id")
     known = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    known = known.orderBy(order, "doc_id").limit(MAX_LABELLED).select("doc_id", F.col("quality").cast("double"))
-    rest = docs.select("doc_id").filter("doc_id is not null").distinct() \
-        .orderBy(F.xxhash64(F.lit(6), "doc_id"), "doc_id").limit(MAX_UNLABELLED).select("doc_id", F.lit(None).cast("double").alias("quality"))
-    sample = known.union(rest).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    known = known.orderBy(F.xxhash64(F.lit(5), "doc_id"), "doc_id").limit(MAX_LABELLED).select("doc_id", F.col("quality").cast("double"))
 
     def measure(batches):
         for batch in batches:
-            quality = batch.column("quality")
             for block, content, metadata in _views(batch):
-                rows = np.column_stack([content, metadata]).astype(np.float32)
-                yield pa.record_batch([quality.slice(block.first_row, block.rows), pa.array([r.tobytes() for r in rows], pa.binary())],
-                                      names=["quality", "view"])
+                yield pa.record_batch([batch.column("quality").slice(block.first_row, block.rows),
+                                       _packed(np.column_stack([content, metadata]))], names=["quality", "view"])
 
-    # at most MAX_LABELLED + MAX_UNLABELLED rows of two numbers
-    chosen = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(sample), "doc_id").drop("doc_id")
+    # at most MAX_LABELLED rows of two numbers
+    chosen = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(known), "doc_id").drop("doc_id")
     rows = map_arrow(chosen, measure, "quality double, view binary").toPandas().sort_values(["view", "quality"])
     if rows.empty:
         return QualityModel(None, None, None)
-    # equal views stay together, so that a copy never sits on both sides of the held-out split
-    views = np.frombuffer(b"".join(rows["view"]), dtype=np.float32).reshape(len(rows), -1)
-    return co_train(views[:, :CONTENT_SIZE], views[:, CONTENT_SIZE:], rows["quality"].to_numpy(dtype=float))
+    # equal views stay together, so that a copy rarely sits on both sides of the held-out split
+    views = _unpacked(rows["view"])
+    others = _spread(docs.join(F.broadcast(known.select("doc_id")), "doc_id", "left_anti"))
+    model = co_train(views[:, :CONTENT_SIZE], views[:, CONTENT_SIZE:], rows["quality"].to_numpy(dtype=float),
+                     lambda models, good: teach_each_other(others, models, good))
+    release_memory()
+    return model
+
+
+def _packed(rows: np.ndarray) -> pa.Array:
+    return pa.array([r.tobytes() for r in rows.astype(np.float32)], pa.binary())
+
+
+def _unpacked(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column), dtype=np.float32).reshape(len(column), -1)
+
+
+def _spread(docs: DataFrame) -> DataFrame:
+    """(text, source, lang, rank): a random number over the odds that give every source an equal part of the lessons.
+
+    Documents with a rank below 1 are as many from each source, or all of a small one.
+    """
+    sizes = docs.groupBy(F.col("source").alias("of")).agg(F.count("*").alias("size"))
+    sources = max(1, sizes.count())
+    random = F.shiftrightunsigned(F.xxhash64(F.lit(6), "doc_id", "text"), 11) / float(1 << 53)
+    return docs.join(sizes, F.col("source").eqNullSafe(F.col("of"))) \
+        .select("text", "source", "lang", (random * F.col("size") * sources / MAX_LESSONS).alias("rank"))
+
+
+def teach_each_other(docs: DataFrame, models: list[np.ndarray], good: float) -> list[Lessons]:
+    """Scores all ``docs`` with both classifiers; what one is sure of is a lesson for the other.
+
+    ``good`` is the expected share of good documents; the rarer class is drawn more often to make up for it.
+    """
+
+    def lessons(batches):
+        for batch in batches:
+            rank = batch.column("rank").to_numpy()
+            for block, *views in _views(batch):
+                own = rank[block.first_row:block.first_row + block.rows]
+                for k, model in enumerate(models):
+                    p = _sigmoid(_logit(model, views[k]))
+                    label = (p >= 0.5).astype(float)
+                    drawn = own * 2 * np.where(label > 0, good, 1 - good)
+                    take = np.flatnonzero((np.maximum(p, 1 - p) >= SURE) & (drawn < 1))
+                    yield pa.record_batch([pa.array(np.full(len(take), 1 - k, np.int32)), pa.array(label[take]),
+                                           pa.array(drawn[take]), _packed(views[1 - k][take])],
+                                          names=["learner", "label", "rank", "view"])
+
+    found = map_arrow(docs, lessons, "learner int, label double, rank double, view binary") \
+        .orderBy("rank").limit(2 * MAX_LESSONS).toPandas()
+    result = []
+    for k in range(2):
+        rows = found[found["learner"] == k].sort_values(["rank", "view"])
+        views = _unpacked(rows["view"]) if len(rows) else np.zeros((0, len(models[k]) - 1), np.float32)
+        result.append(Lessons(views, rows["label"].to_numpy(dtype=float)))
+    return result
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
