@@ -156,6 +156,22 @@ def test_mixing_meets_water_filled_targets(docs, rows):
     assert all(copies[r.id] * r.size == r.taken for r in shares)
 
 
+@pytest.mark.parametrize("seed", [17, 1, 2, 3])
+def test_a_long_document_does_not_keep_a_source_from_its_target(spark, seed):
+    rng = random.Random(seed)
+    size = {i: 6000 if i == 7 else rng.randint(5, 30) for i in range(400)}
+    rows = [(i, "w " * n, "a", 1) for i, n in size.items()] + [(1000, "w " * 3000, "b", 1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, repeats int")
+    total = sum(size.values())
+    mix = mixing.Mix(docs, [1, 1], share=2500 / (total + 3000) * 2, seed=seed)
+    shares = [r for r in mix.shares().collect() if r.id < 1000]
+    unused = [r.size for r in shares if not r.taken]
+    assert shares[0].target == pytest.approx(2500)
+    assert 0 <= 2500 - sum(r.taken for r in shares) < min(unused)
+    again = Counter(r.doc_id for r in mix.repeated(docs).collect())
+    assert all(again[r.id] * r.size == r.taken for r in shares)
+
+
 def test_quality_measures_and_verdicts(docs, rows):
     got = {r.doc_id: r for r in quality_rules.score_documents(docs).collect()}
     assert len(got) == len(rows)
