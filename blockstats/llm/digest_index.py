@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +27,26 @@ def text_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 class DigestIndex:
     """Opens the index stored at ``path``, or creates it there with ``buckets`` buckets.
 
+    The number of buckets is stored beside the index, and one that exists keeps its own.
     ``id_type`` is the type of the document ids. Every delivery may hold repeats of its own. Adding a
     delivery again, as after a crash, changes nothing: its digests are found and their ids are the same.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int, id_type: str = "bigint"):
         self._spark = spark
-        self._buckets = buckets
+        self._buckets = self._layout(f"{path.rstrip('/')}-layout", int(buckets))
         self.table = "digest_index_" + hashlib.sha256(path.encode()).hexdigest()[:16]
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id {id_type}) USING parquet "
-                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS LOCATION '{path}'")
+                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self._buckets} BUCKETS LOCATION '{path}'")
+
+    def _layout(self, path: str, buckets: int) -> int:
+        try:
+            return self._spark.read.schema("buckets int").parquet(path).first()[0]
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+        self._spark.createDataFrame([(buckets,)], "buckets int").write.parquet(path)
+        return buckets
 
     def entries(self) -> DataFrame:
         return self._spark.table(self.table)

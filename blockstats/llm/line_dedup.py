@@ -142,12 +142,14 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     repeated = find_repeated_lines(docs, id_column, text_column, words, similarity) \
         .groupBy(F.col(id_column).alias("repeated_in")).agg(F.collect_set("line").alias("repeated_lines"))
-    text = F.col(text_column)
-    lines = F.split(text, "\n", -1)
-    kept = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("repeated_lines", k)), "\n")
-    joined = docs.join(repeated, docs[id_column].eqNullSafe(repeated.repeated_in), "left")
-    return joined.withColumn(text_column, F.when(F.col("repeated_lines").isNull(), text).otherwise(kept)) \
-        .filter(F.col("repeated_lines").isNull() | F.col(text_column).rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    text = F.col(f"document.`{text_column}`")
+    kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda _, k: ~F.array_contains("repeated_lines", k)), "\n")
+    touched = F.col("repeated_lines").isNotNull()
+    joined = docs.select(F.struct("*").alias("document")) \
+        .join(repeated, F.col(f"document.`{id_column}`").eqNullSafe(F.col("repeated_in")), "left") \
+        .select("document", F.when(touched, kept).otherwise(text).alias("left"), touched.alias("touched"))
+    return joined.filter(~F.col("touched") | F.col("left").rlike(r"[^\x20\x09-\x0D]")) \
+        .select(*[F.col("left").alias(c) if c == text_column else F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def repeated_lines(spark, folder: str) -> DataFrame:

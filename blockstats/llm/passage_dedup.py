@@ -152,15 +152,20 @@ def find_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without the given passages, and with their original places in ``removed`` (null where none is)."""
+    """``docs`` without the given passages, and with their original places in ``removed`` (null where none is).
+
+    A column of ``docs`` called ``removed`` is replaced.
+    """
     spans = passages.groupBy(F.col(id_column).alias("cut_id")) \
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
-    text = F.col(text_column)
-    ends = F.concat(F.array(F.lit(0).cast("bigint")), F.col("removed.end"))
-    starts = F.concat(F.col("removed.start"), F.array(F.length(text).cast("bigint")))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    text, columns = F.col(f"document.`{text_column}`"), [c for c in docs.columns if c != "removed"]
+    ends = F.concat(F.array(F.lit(0).cast("bigint")), F.col("spans.end"))
+    starts = F.concat(F.col("spans.start"), F.array(F.length(text).cast("bigint")))
     pieces = F.zip_with(ends, starts, lambda a, b: F.substring(text, (a + 1).cast("int"), (b - a).cast("int")))
-    return docs.join(spans, docs[id_column].eqNullSafe(spans.cut_id), "left") \
-        .withColumn(text_column, F.when(F.col("removed").isNull(), text).otherwise(F.array_join(pieces, ""))).drop("cut_id")
+    left = F.when(F.col("spans").isNull(), text).otherwise(F.array_join(pieces, ""))
+    return docs.select(F.struct(*columns).alias("document")) \
+        .join(spans, F.col(f"document.`{id_column}`").eqNullSafe(F.col("cut_id")), "left") \
+        .select(*[left.alias(c) if c == text_column else F.col(f"document.`{c}`") for c in columns], F.col("spans").alias("removed"))
 
 
 def repeated_passages(spark, folder: str) -> DataFrame:

@@ -41,18 +41,19 @@ def entry_intervals(events: DataFrame) -> DataFrame:
 def match_lists(captures: DataFrame, events: DataFrame) -> DataFrame:
     """``captures`` (with url and fetched_at) plus ``matches``: the (list, host) entries active at fetch time.
 
-    Each distinct host and fetch time is looked up once. ``matches`` is empty, never null, where no entry
-    applies, where the URL is null or has no host, and where the fetch time is null. Repeated rows each
-    get a row; a column of ``captures`` called ``matches`` is replaced.
+    Each distinct host is looked up once, however many captures it has, so an entry for a whole top-level
+    domain meets hosts and not captures. ``matches`` is empty, never null, where no entry applies, where the
+    URL is null or has no host, and where the fetch time is null. Repeated rows each get a row; a column of
+    ``captures`` called ``matches`` is replaced.
     """
-    captures = captures.drop("matches")
-    visited = captures.select(url_host(F.col("url")).alias("visited"), F.col("fetched_at").alias("visited_at")) \
-        .filter("visited <> '' and visited_at is not null").distinct()
-    looked_up = visited.withColumn("host", F.explode(host_and_parents(F.col("visited"))))
+    captures = captures.drop("matches").select(F.struct("*").alias("capture"), url_host(F.col("url")).alias("visited"),
+                                               F.col("fetched_at").alias("visited_at"))
+    visits = captures.filter("visited <> '' and visited_at is not null").select("visited", "visited_at").distinct()
+    hosts = visits.select("visited").distinct().withColumn("host", F.explode(host_and_parents(F.col("visited"))))
+    listed = hosts.join(entry_intervals(events), "host")
     active = (F.col("visited_at") >= F.col("active_from")) & \
         (F.col("active_to").isNull() | (F.col("visited_at") < F.col("active_to")))
-    found = looked_up.join(entry_intervals(events), "host").filter(active).groupBy("visited", "visited_at") \
+    found = visits.join(listed, "visited").filter(active).groupBy("visited", "visited_at") \
         .agg(F.sort_array(F.collect_set(F.struct("list", "host"))).alias("matches"))
-    return captures.join(found, (url_host(captures["url"]) == F.col("visited")) & (captures["fetched_at"] == F.col("visited_at")),
-                         "left").select(*[captures[c] for c in captures.columns],
-                                        F.coalesce("matches", F.array().cast("array<struct<list:string,host:string>>")).alias("matches"))
+    none = F.array().cast("array<struct<list:string,host:string>>")
+    return captures.join(found, ["visited", "visited_at"], "left").select("capture.*", F.coalesce("matches", none).alias("matches"))

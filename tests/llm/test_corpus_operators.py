@@ -302,6 +302,40 @@ def test_digest_index_across_deliveries(spark, docs, rows):
     assert got == {i: (max(ids), len(ids), i == max(ids)) for ids in groups.values() for i in ids}
 
 
+def test_digest_index_keeps_its_buckets_after_a_restart(spark):
+    digests = digest_index.text_digests(spark.range(200).selectExpr("id AS doc_id", "cast(id AS string) AS text"))
+    path = fresh_path(spark, "test-index")
+    index = digest_index.DigestIndex(spark, path, 8)
+    index.add(digests)
+    spark.sql(f"DROP TABLE {index.table}")  # as in a new session; the files stay
+    reopened = digest_index.DigestIndex(spark, path, 4)
+    spark.catalog.refreshTable(reopened.table)
+    reopened.add(digests)
+    assert reopened.entries().count() == 200
+
+
+def test_columns_with_the_operators_own_names_stay(spark):
+    line = "one two three four five six seven"
+    names = ["repeats", "repeated_lines", "repeated_in", "document", "left", "spans", "visited", "visited_at", "capture", "source_size", "key", "size"]
+    rows = [(i, f"{line}\nown{i}", "a", "http://a.com", datetime.datetime(2024, 1, 1), *["x"] * len(names)) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, url string, fetched_at timestamp, "
+                                 + ", ".join(f"{n} string" for n in names))
+    events = spark.createDataFrame([("ads", "com", "add", datetime.datetime(2023, 1, 1))], "list string, host string, action string, at timestamp")
+    passages = passage_dedup.find_repeated_passages(docs, min_words=5)
+    for result in (line_dedup.remove_repeated_lines(docs), mixing.Mix(docs, [1], share=2).repeated(docs),
+                   passage_dedup.cut_passages(docs, passages), url_lists.match_lists(docs, events)):
+        assert result.columns[:len(docs.columns)] == docs.columns
+        assert {tuple(r[n] for n in names) for r in result.collect()} == {("x",) * len(names)}
+
+
+def test_texts_that_differ_in_nul_characters_are_not_alike(spark):
+    texts = ["b x y", "a\x00 x y", "b\na\x00", "b\nb"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert all(r.component_id == r.doc_id for r in ngram_join.link_documents(docs).collect())
+    assert [r.n_dup_lines for r in sorted(quality_rules.score_documents(docs).collect())] == [0, 0, 0, 1]
+    assert {(r.doc_id, r.line) for r in line_dedup.find_repeated_lines(docs).collect()} == {(3, 0), (3, 1)}
+
+
 def test_archived_pages_come_back(spark):
     long = "<p>made-up page</p>" * 20
     pages = [(1, "http://User@Sub.Example.org:80/a?b=c d", long), (2, "http://example.org/x", long), (3, None, None),
