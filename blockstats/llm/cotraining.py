@@ -74,22 +74,23 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: floa
                  balanced: bool = True) -> np.ndarray:
     """Coefficients (intercept last) of a logistic regression, by accelerated gradient steps.
 
+    Works in the precision of ``x``, so that thousands of long rows take little of the driver's memory.
     ``balanced`` gives both classes the same total weight.
     """
     total = np.where(y > 0.5, weight[y > 0.5].sum(), weight[y <= 0.5].sum()) * 2 if balanced else weight.sum()
-    balance = weight / np.maximum(total, 1e-9)
+    y, balance = y.astype(x.dtype), (weight / np.maximum(total, 1e-9)).astype(x.dtype)
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-3
-    x = np.column_stack([(x - mean) / spread, np.ones(len(x))])
-    steepest = np.ones(x.shape[1])
+    x = np.column_stack([(x - mean) / spread, np.ones(len(x), x.dtype)])
+    steepest = np.ones(x.shape[1], x.dtype)
     for _ in range(10):
         steepest = x.T @ (balance * (x @ (steepest / np.linalg.norm(steepest))))
     step = 3 / np.linalg.norm(steepest)
-    w = ahead = np.zeros(x.shape[1])
+    w = ahead = np.zeros(x.shape[1], x.dtype)
     for k in range(steps):
         gradient = x.T @ (balance * (_sigmoid(x @ ahead) - y)) + penalty * ahead
         moved = ahead - step * gradient
         ahead, w = moved + k / (k + 3) * (moved - w), moved
-    raw = w[:-1] / spread
+    raw = w[:-1].astype(float) / spread
     return np.append(raw, w[-1] - raw @ mean)
 
 
