@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ from blockstats.llm.tables import map_arrow, release_memory
 from blockstats.llm.text_sets import TextBlock, split_words, text_blocks
 
 MAX_LABELLED = 8000
-MAX_LESSONS = 8000
+MAX_LESSONS = 4000
+SOURCE_BUCKETS = 1024
 CONTENT_SIZE = 512
 NAME_SIZE = 32
 ROUNDS = 3
@@ -193,13 +195,14 @@ def _unpacked(column) -> np.ndarray:
 def _spread(docs: DataFrame) -> DataFrame:
     """(text, source, lang, rank): a random number over the odds that give every source an equal part of the lessons.
 
-    Documents with a rank below 1 are as many from each source, or all of a small one.
+    Documents with a rank below 1 are as many from each source, or all of a small one. Sources are counted by
+    the buckets of a hash, so their sizes fit into the query and no text moves.
     """
-    sizes = docs.groupBy(F.col("source").alias("of")).agg(F.count("*").alias("size"))
-    sources = max(1, sizes.count())
+    bucket = F.pmod(F.xxhash64("source"), F.lit(SOURCE_BUCKETS)).cast("int")
+    sizes = {r["bucket"]: r["count"] for r in docs.groupBy(bucket.alias("bucket")).count().collect()}
+    odds = F.expr(f"array({', '.join(str(float(sizes.get(k, 0) * len(sizes) / MAX_LESSONS)) + 'D' for k in range(SOURCE_BUCKETS))})")
     random = F.shiftrightunsigned(F.xxhash64(F.lit(6), "doc_id", "text"), 11) / float(1 << 53)
-    return docs.join(sizes, F.col("source").eqNullSafe(F.col("of"))) \
-        .select("text", "source", "lang", (random * F.col("size") * sources / MAX_LESSONS).alias("rank"))
+    return docs.select("text", "source", "lang", (random * F.get(odds, bucket)).alias("rank"))
 
 
 def teach_each_other(docs: DataFrame, models: list[np.ndarray], good: float) -> list[Lessons]:
@@ -223,12 +226,14 @@ def teach_each_other(docs: DataFrame, models: list[np.ndarray], good: float) ->
                                           names=["learner", "label", "rank", "view"])
 
     found = map_arrow(docs, lessons, "learner int, label double, rank double, view binary") \
-        .orderBy("rank").limit(2 * MAX_LESSONS).toPandas()
+        .orderBy("rank").limit(2 * MAX_LESSONS).toArrow()
     result = []
     for k in range(2):
-        rows = found[found["learner"] == k].sort_values(["rank", "view"])
-        views = _unpacked(rows["view"]) if len(rows) else np.zeros((0, len(models[k]) - 1), np.float32)
-        result.append(Lessons(views, rows["label"].to_numpy(dtype=float)))
+        rows = found.filter(pc.equal(found["learner"], k)).sort_by([("rank", "ascending"), ("label", "ascending")])
+        views = _unpacked(rows["view"].to_pylist()) if len(rows) else np.zeros((0, len(models[k]) - 1), np.float32)
+        result.append(Lessons(views, rows["label"].to_numpy()))
+    del found, rows
+    release_memory()
     return result
 
 

@@ -397,12 +397,12 @@ def test_a_rare_source_teaches_the_classifiers(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
     spread = cotraining._spread(docs)
     drawn = {r["source"]: r["n"] for r in spread.where("rank < 1").groupBy("source").agg(F.count("*").alias("n")).collect()}
-    assert drawn["rare"] == 40 and 3600 < drawn["common"] < 4400
+    assert drawn["rare"] == 40 and 1700 < drawn["common"] < 2300
     sure = [np.append(np.zeros(cotraining.CONTENT_SIZE), 9.0), None]
     width = cotraining.metadata_view(next(iter(cotraining.text_blocks(pa.array(["a"])))), ["x"], ["y"]).shape[1]
     sure[1] = np.append(np.zeros(width), -9.0)
     lessons = cotraining.teach_each_other(spread, sure, 0.5)
-    assert [set(x.labels) for x in lessons] == [{0.0}, {1.0}] and all(3600 < len(x.labels) < 4500 for x in lessons)
+    assert [set(x.labels) for x in lessons] == [{0.0}, {1.0}] and all(1740 < len(x.labels) < 2340 for x in lessons)
 
 
 def test_every_operator_takes_an_empty_table(spark, docs):
