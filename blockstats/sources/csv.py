@@ -133,10 +133,10 @@ def infer_types(text: DataFrame) -> T.StructType:
     fits = []
     for i, name in enumerate(text.columns):
         value = F.col(f"`{name}`")
-        blank = value.rlike("^ *$")
-        tests = [value.rlike("^(T|F|TRUE|FALSE|True|False|true|false)$"),
-                 value.rlike(r"^ *[+-]?[0-9]+ *$") & F.trim(value).try_cast("bigint").isNotNull(),
-                 value.rlike(r"^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity) *$")]
+        blank = value.rlike(r"^ *\z")
+        tests = [value.rlike(r"^(T|F|TRUE|FALSE|True|False|true|false)\z"),
+                 value.rlike(r"^ *[+-]?[0-9]+ *\z") & F.trim(value).try_cast("bigint").isNotNull(),
+                 value.rlike(r"^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity) *\z")]
         fits += [F.coalesce(F.bool_and(blank | test), F.lit(True)).alias(f"{i}_{k}") for k, test in enumerate(tests)]
     found = text.agg(*fits).first()
     types = [T.BooleanType(), T.LongType(), T.DoubleType()]

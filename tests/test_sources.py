@@ -56,3 +56,10 @@ def test_an_empty_table_keeps_its_header(spark, scratch_dir):
     path = csv_sink(spark.createDataFrame([], SCHEMA), os.path.join(scratch_dir, "none"), row_names=False)
     assert spark.read.text(path).first()[0] == '"id","name","note","amount"'
     assert csv_scan(spark, path, SCHEMA).collect() == []
+
+
+def test_a_value_with_a_line_break_is_text(spark):
+    from blockstats.sources.csv import infer_types
+
+    rows = spark.createDataFrame([("5\n", "true\n", " \n", "5 ", "T")], "a string, b string, c string, d string, e string")
+    assert [f.dataType.simpleString() for f in infer_types(rows)] == ["string", "string", "string", "bigint", "boolean"]
