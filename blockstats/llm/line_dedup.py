@@ -33,6 +33,12 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     first. Rows that share an id count as one document, so a repeated row removes nothing from its
     like. Other columns are ignored.
     """
+    return _repeated_lines(docs, id_column, text_column, words, similarity) \
+        .select(F.col("id").alias(id_column), "line", "first_id", "first_line")
+
+
+def _repeated_lines(docs: DataFrame, id_column: str, text_column: str, words: int, similarity: Fraction) -> DataFrame:
+    """(id, text_hash, line, first_id, first_line): the hash tells different texts under one id apart."""
     kind = docs.schema[id_column].dataType.simpleString()
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
@@ -53,18 +59,20 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     def lines_of(batches):
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(2)):
                 begins, (unit, hashes) = line_shingles(block)
                 sets = sim.rarity_sorted_sets(unit, hashes, len(begins) - 1, classes)
                 row, line = lines_in_texts(block, begins)
                 used = pa.array(np.flatnonzero(sets.sizes))
+                of_text = pa.array(row + block.first_row)
                 yield pa.record_batch([
-                    batch.column(0).take(pa.array(row + block.first_row)), pa.array(line.astype(np.int32)),
+                    batch.column(0).take(of_text), batch.column(1).take(of_text), pa.array(line.astype(np.int32)),
                     pa.array(sets.sizes.astype(np.int32)), pa.array(sets.digests()), sim.prefixes(sets, similarity)],
-                    names=["id", "line", "n", "digest", "prefix"]).take(used)
+                    names=["id", "text_hash", "line", "n", "digest", "prefix"]).take(used)
 
     lines = stored(map_arrow(
-        source, lines_of, f"id {kind}, line int, n int, digest bigint, prefix array<bigint>"), "lines")
+        source.select("id", F.xxhash64("text"), "text"), lines_of,
+        f"id {kind}, text_hash bigint, line int, n int, digest bigint, prefix array<bigint>"), "lines")
     distinct = stored(lines.groupBy("digest").agg(
         F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"),
         F.first("prefix").alias("prefix")), "distinct-lines")
@@ -105,9 +113,9 @@ def find_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
         .filter("copies > 1 or near is not null") \
         .select("digest", first["id"].alias("first_id"), first["line"].alias("first_line"))
     repeated = stored(repeated, "repeated-lines")
-    return lines.select("id", "line", "digest").join(repeated, "digest") \
+    return lines.select("id", "text_hash", "line", "digest").join(repeated, "digest") \
         .filter(~(F.col("id").eqNullSafe(F.col("first_id")) & (F.col("line") == F.col("first_line")))) \
-        .select(F.col("id").alias(id_column), "line", "first_id", "first_line")
+        .select("id", "text_hash", "line", "first_id", "first_line")
 
 
 def _earlier_lines(table: pa.Table, similarity: Fraction) -> pa.Table:
@@ -138,15 +146,16 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     """``docs`` without the lines that :func:`find_repeated_lines` lists; all columns are kept.
 
     A document whose every worded line repeats earlier ones is dropped. Documents that had no words to
-    begin with stay as they are.
+    begin with stay as they are. Where different texts share an id, each loses only its own repeated lines.
     """
-    repeated = find_repeated_lines(docs, id_column, text_column, words, similarity) \
-        .groupBy(F.col(id_column).alias("repeated_in")).agg(F.collect_set("line").alias("repeated_lines"))
+    repeated = _repeated_lines(docs, id_column, text_column, words, similarity) \
+        .groupBy(F.col("id").alias("repeated_in"), "text_hash").agg(F.collect_set("line").alias("repeated_lines"))
     text = F.col(f"document.`{text_column}`")
     kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda _, k: ~F.array_contains("repeated_lines", k)), "\n")
     touched = F.col("repeated_lines").isNotNull()
     joined = docs.select(F.struct("*").alias("document")) \
-        .join(repeated, F.col(f"document.`{id_column}`").eqNullSafe(F.col("repeated_in")), "left") \
+        .join(repeated, F.col(f"document.`{id_column}`").eqNullSafe(F.col("repeated_in"))
+              & (F.xxhash64(text) == F.col("text_hash")), "left") \
         .select("document", F.when(touched, kept).otherwise(text).alias("left"), touched.alias("touched"))
     return joined.filter(~F.col("touched") | F.col("left").rlike(r"[^\x20\x09-\x0D]")) \
         .select(*[F.col("left").alias(c) if c == text_column else F.col(f"document.`{c}`") for c in docs.columns])

@@ -103,6 +103,14 @@ def test_repeated_lines(docs, rows):
         assert texts.get(i, "gone") == (text if not touched else left if words(left) else "gone")
 
 
+def test_texts_under_one_id_lose_only_their_own_lines(spark):
+    line, own = "one two three four five six seven", "eight nine ten eleven twelve thirteen"
+    rows = [(0, line), (5, f"start\n{line}"), (5, f"begin\n{own}"), (None, f"{own} more\nnone"), (None, None)]
+    kept = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(0, line), (5, "start"), (5, f"begin\n{own}"), (None, f"{own} more\nnone"), (None, None)], key=str)
+
+
 def test_copies_are_compared_once(spark, monkeypatch):
     rng = random.Random(7)
     prose = lambda: [f"w{rng.randrange(10**6)}" for _ in range(60)]
