@@ -49,12 +49,12 @@ def reproject_blocks(blocks: DataFrame, to_srid: int = WEB_MERCATOR) -> DataFram
 # --- jobs over a folder of tables ---------------------------------------------------------
 
 def study_area_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The study-area layer, stored (replacing any earlier copy)."""
+    """The study-area layer, stored as its current copy."""
     return layer_sink(study_area(read_table(spark, tables_dir, "lga_areas")), product_path(spark, tables_dir, "layers", "study_area"))
 
 
 def block_layer_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The block layer, stored (replacing any earlier copy)."""
+    """The block layer, stored as its current copy."""
     return layer_sink(block_layer(read_table(spark, tables_dir, "clue_blocks")), product_path(spark, tables_dir, "layers", "blocks"))
 
 

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockstats.streaming.versioned import VersionedTable
 
-def table_store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Stores ``df`` at ``path`` as Parquet, replacing any earlier copy, and returns the stored table.
 
-    Parquet keeps column names, types and nulls, so later stages read exactly what was written,
-    and reading the stored copy cuts the lineage of the plan that produced it.
+def table_store(df: DataFrame, path: str) -> DataFrame:
+    """Stores ``df`` under ``path`` as a new Parquet copy, makes it the current one, and returns it.
+
+    Earlier copies stay as they are, so results that still read them remain valid; ``stored_table``
+    reads the current copy. Parquet keeps column names, types and nulls, so later stages read exactly
+    what was written, and reading the stored copy cuts the lineage of the plan that produced it.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
-        df.sparkSession.read.parquet(path).select(*df.columns)
+    return VersionedTable(df.sparkSession, path).add(df)
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current copy of the table that ``table_store`` or ``layer_sink`` keeps under ``path``."""
+    table = VersionedTable(spark, path).latest()
+    if table is None:
+        raise FileNotFoundError(f"no stored table under {path}")
+    return table
 
 
 def _number(c: Column) -> Column:
@@ -41,7 +47,7 @@ def point_wkt(geometry: Column) -> Column:
 
 
 def layer_sink(layer: DataFrame, path: str, with_wkt: bool = False) -> DataFrame:
-    """Stores a layer (attributes, ``geometry``, ``srid``) at ``path``, replacing any earlier copy.
+    """Stores a layer (attributes, ``geometry``, ``srid``) under ``path`` as ``table_store`` does.
 
     With ``with_wkt`` a ``wkt`` text column is added, built JVM-side with nested ``transform``.
     """

@@ -10,6 +10,7 @@ of the previous one and its batch.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,12 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(self._version_path(version))
         self.spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(self._commits)
 
+    def add(self, df: DataFrame) -> DataFrame:
+        """Commits ``df`` as a version of its own, numbered by the time, and returns it as stored."""
+        version = time.time_ns()
+        self.commit(version, df)
+        return self.spark.read.schema(df.schema).parquet(self._version_path(version))
+
     def apply(self, version: int, update: Callable[[DataFrame | None], DataFrame]) -> None:
         """Writes version ``version`` = ``update(previous committed version)``."""
         self.commit(version, update(self.latest(before=version)))

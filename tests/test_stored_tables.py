@@ -13,6 +13,7 @@ from blockstats.plans import developments as dev
 from blockstats.sources import catalog
 from blockstats.sources.csv import read_numbered_csv
 from blockstats.sources.shapefile import read_dbf
+from blockstats.sources.store import stored_table, table_store
 from blockstats.streaming import feed
 from blockstats.streaming import monitor as stream_monitor
 from oracle import assert_same_rows
@@ -145,3 +146,13 @@ def test_monitor_jobs_take_an_empty_table(spark, layouts, tmp_path):
     for n in range(2):
         assert monitor.developments_latest_upsert_from_tables(spark, str(tmp_path), str(tmp_path / "latest")).count() == 0
         assert monitor.snapshot_refresh_run(spark, str(tmp_path), str(tmp_path / "refresh")).count() == 0
+
+
+def test_a_new_copy_leaves_earlier_ones_readable(spark, tmp_path):
+    path = str(tmp_path / "table")
+    with pytest.raises(FileNotFoundError):
+        stored_table(spark, path)
+    first = table_store(spark.range(3), path)
+    second = table_store(first.selectExpr("id + 10 AS id"), path)
+    assert [sorted(r.id for r in t.collect()) for t in (first, second, stored_table(spark, path))] \
+        == [[0, 1, 2], [10, 11, 12], [10, 11, 12]]
