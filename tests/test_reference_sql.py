@@ -9,7 +9,8 @@ import os
 
 import pytest
 
-from blockstats.plans import census, development_jobs, layers, monitor, occupancy, profiles, quality, report
+from blockstats.plans import census, completion, development_jobs, layers, monitor, occupancy, profiles, quality, report, \
+    suppression
 from blockstats.plans import developments as dev
 from blockstats.streaming import feed, monitor as stream_monitor
 from oracle import assert_same_rows, duck
@@ -54,6 +55,9 @@ CASES = {
     "report_figures_run": (report.report_figures_run, report.PARKING_TREND_SQL),
     "area_overstay_trend": (occupancy.area_overstay_trend_from_tables, occupancy.AREA_OVERSTAY_TREND_SQL),
     "area_peak_occupancy": (occupancy.area_peak_occupancy_from_tables, occupancy.AREA_PEAK_OCCUPANCY_SQL),
+    "completion_time_curve": (completion.completion_time_curve_from_tables, completion.COMPLETION_TIME_CURVE_SQL),
+    "census_suppression_repair_run": (suppression.census_suppression_repair_run,
+                                      suppression.CENSUS_SUPPRESSION_REPAIR_SQL),
     "study_area": (layers.study_area_from_tables, layers.STUDY_AREA_SQL),
     "block_layer": (layers.block_layer_from_tables, layers.BLOCK_LAYER_SQL),
     "reproject_blocks": (layers.reproject_blocks_from_tables, layers.REPROJECT_BLOCKS_SQL),
