@@ -175,6 +175,39 @@ class CaptureIndex:
         wanted = keys.select("key").distinct().repartitionByRange("key").sortWithinPartitions("key")
         return map_arrow(wanted, find, "key string, file string, offset bigint, length bigint")
 
+    def locate_prefixes(self, prefixes: DataFrame) -> DataFrame:
+        """(prefix, key, file, offset, length) of every capture whose key begins with a wanted ``prefix``.
+
+        A key is a URL's :func:`url_key`, a space and the page id, so no page id need be known: the URL key with
+        the space finds all captures of a URL, ``org,example)`` those of a host, and ``org,example,`` those of
+        the hosts below it. Each index file is searched on its own, which spreads a large host over many tasks.
+        A null prefix finds nothing, an empty one everything; a capture comes once for each prefix it has.
+        """
+        folder, files = self.folder, self.files
+        places = "key string, file string, offset bigint, length bigint"
+
+        def files_of(batches):
+            reader = _IndexReader(folder, files)
+            for batch in batches:
+                for prefix in batch.column(0).to_pylist():
+                    found = reader.files_with(prefix)
+                    yield pa.record_batch([pa.array(found, pa.int32()), pa.array([prefix] * len(found), pa.string())],
+                                          names=["part", "prefix"])
+
+        def find(batches):
+            reader = _IndexReader(folder, files)
+            for batch in batches:
+                for part, prefix in zip(*[c.to_pylist() for c in batch.columns]):
+                    for lines in reader.starting(prefix, part):
+                        key, file, offset, length = zip(*lines)
+                        yield pa.record_batch([[prefix] * len(lines), key, file, pa.array(map(int, offset), pa.int64()),
+                                               pa.array(map(int, length), pa.int64())],
+                                              names=["prefix", "key", "file", "offset", "length"])
+
+        wanted = prefixes.select("prefix").where("prefix is not null").distinct()
+        parts = map_arrow(wanted, files_of, "part int, prefix string")
+        return map_arrow(parts.repartition("part").sortWithinPartitions("part", "prefix"), find, f"prefix string, {places}")
+
 
 class _IndexReader:
     """Binary search in the file list, then in a file's block directory, then in a block."""
@@ -219,6 +252,24 @@ class _IndexReader:
                 block += 1
             file, block = file + 1, 0
 
+    def files_with(self, prefix: str) -> list[int]:
+        """The numbers of the index files that may hold keys with this prefix."""
+        start = bisect_left(self._first_keys, prefix)
+        end = start
+        while end < len(self._files) and self._first_keys[end].startswith(prefix):
+            end += 1
+        return list(range(max(0, start - 1), end))
+
+    def starting(self, prefix: str, file: int) -> Iterator[list[list[str]]]:
+        """The lines of one index file whose keys begin with the prefix, block by block."""
+        blocks = self._blocks(file)
+        for first_key, offset, length in blocks[max(0, bisect_left(blocks, (prefix,)) - 1):]:
+            if first_key > prefix and not first_key.startswith(prefix):
+                return
+            lines = [line for line in self._range(file, offset, length) if line[0].startswith(prefix)]
+            if lines:
+                yield lines
+
 
 def read_records(locations: DataFrame, folder: str, id_type: str = "bigint") -> DataFrame:
     """Reads records by byte range: (page_id, url, record_type, payload, payload_bytes, payload_digest, refers_to).

@@ -376,6 +376,17 @@ def test_index_lookup_over_many_blocks(spark):
     assert sorted(index.locate(wanted).collect()) == sorted(captures.join(wanted.distinct(), "key").collect())
 
 
+def test_captures_are_found_by_prefix(spark):
+    # most captures lie under one host, over several blocks and files
+    keys = [f"org,big)/{n % 700:03d} {n}" for n in range(6000)] + ["org,big,sub)/ 1", "org,bigger)/ 2", "a)/ 3", "org,é)/ 4", "- -"]
+    captures = spark.createDataFrame([(k, "f", n, 1) for n, k in enumerate(keys)], "key string, file string, offset bigint, length bigint")
+    index = web_archive.CaptureIndex.build(captures, fresh_path(spark, "test-prefixes"))
+    wanted = ["org,big)", "org,big)/007 ", "org,big,", "org,big", "org,é", "a", "", "zz", "!", "org,big)/ ", None, "a"]
+    got = index.locate_prefixes(spark.createDataFrame([(w,) for w in wanted], "prefix string")).collect()
+    assert sorted((r.prefix, r.key, r.offset) for r in got) == sorted(
+        (w, k, n) for w in set(wanted) - {None} for n, k in enumerate(keys) if k.startswith(w))
+
+
 def test_list_entries_hold_at_fetch_time(spark):
     day = lambda n: datetime.datetime(2024, 1, 1) + datetime.timedelta(days=n)
     events = [("spam", "Bad.org", "add", day(1)), ("spam", "bad.org", "remove", day(5)), ("spam", "bad.org", "add", day(9)),
