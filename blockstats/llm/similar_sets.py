@@ -27,6 +27,7 @@ RARITY_BUCKETS = 1 << 18
 LIST_PAIRS = 400
 BLOCK_SETS = 1000
 LEAST_FILTER_BITS, MOST_FILTER_BITS = 1 << 24, 1 << 28
+PART_BYTES = 1 << 16
 
 
 def needed_overlap(a, b, similarity: Fraction):
@@ -212,11 +213,24 @@ def hashed_filter(df: DataFrame, key: Column) -> np.ndarray:
 
 def bit_vector(bits: DataFrame, size: int) -> np.ndarray:
     """A vector of ``size`` bits in which those listed in the column ``bit`` are set."""
-    rows = bits.groupBy(F.expr("cast(bit div 32 as int)").alias("word")) \
-        .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits")).toPandas()
-    vector = np.zeros(size >> 5, dtype=np.uint32)
-    vector[rows["word"].to_numpy()] = rows["bits"].to_numpy().astype(np.uint32)
-    return vector
+    vector = np.zeros(size >> 3, dtype=np.uint8)
+    for part, data in zip(*packed_bits(bits, size).toArrow().to_pydict().values()):
+        vector[part * PART_BYTES:part * PART_BYTES + len(data)] = np.frombuffer(data, np.uint8)
+    return vector.view(np.uint32)
+
+
+def packed_bits(bits: DataFrame, size: int) -> DataFrame:
+    """(part, data): the same vector in parts that the tasks have packed, so no more than its own size is collected."""
+    length = min(PART_BYTES, size >> 3)
+
+    def pack(table: pa.Table) -> pa.Table:
+        bit = table.column("bit").to_numpy()
+        flags = np.zeros(8 * length, dtype=bool)
+        flags[bit % len(flags)] = True
+        return pa.table({"part": pa.array([bit[0] // len(flags)], pa.int32()),
+                         "data": pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())})
+
+    return bits.select("bit").groupBy(F.expr(f"bit div {8 * length}")).applyInArrow(pack, "part int, data binary")
 
 
 def has_bit(vector: np.ndarray, bit: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blockstats.llm import bpe, cotraining, digest_index, line_dedup, mixing, ngram_join, passage_dedup, \
-    quality_rules, url_lists, web_archive
+    quality_rules, similar_sets, url_lists, web_archive
 from blockstats.session import fresh_path
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, digest string"
@@ -336,6 +336,15 @@ def test_columns_with_the_operators_own_names_stay(spark):
         assert {tuple(r[n] for n in names) for r in result.collect()} == {("x",) * len(names)}
 
 
+def test_a_filter_is_collected_as_packed_bits(spark):
+    size = 1 << 20
+    bits = spark.range(0, size, 3).selectExpr("id AS bit").union(spark.range(9).selectExpr("id * 3 AS bit"))
+    parts = similar_sets.packed_bits(bits, size).collect()
+    assert sum(len(p["data"]) for p in parts) == size // 8 and len(parts) == size // 8 // similar_sets.PART_BYTES
+    found = similar_sets.has_bit(similar_sets.bit_vector(bits, size), np.arange(size))
+    assert np.array_equal(found, np.arange(size) % 3 == 0)
+
+
 def test_texts_that_differ_in_nul_characters_are_not_alike(spark):
     texts = ["b x y", "a\x00 x y", "b\na\x00", "b\nb"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
