@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import Row
 
 from blockstats.functions.names import clean_name, clean_names, panel_name
+from blockstats.operators import kmedoids
 from blockstats.operators.kmedoids import kmedoids_fit, l1_matrix, near_pairs, sampled_candidates
 from blockstats.operators.loess import kd_vertices, loess_grid
 from blockstats.operators.numbering import row_numbers
 from blockstats.operators.spatial import reproject
 from blockstats.operators.spline import cyclic_basis, fit_cyclic
+from blockstats.plans import profiles as profile_plans
 
 
 def _profiles(spark, rows):
@@ -214,3 +216,12 @@ def test_clean_names():
     # Only the first occurrence of the suffix goes.
     assert panel_name("establishments", "a_services_b_services") == "services_a_b_services"
     assert panel_name("floor_space", "retail") == "m2_retail"
+
+
+@pytest.mark.parametrize("job", ["kmedoids_fit_sampled_from_tables"])
+def test_profiles_stay_in_place_when_candidates_are_few(spark, tmp_path, monkeypatch, job):
+    spark.range(4000).selectExpr(
+        "cast(id AS string) AS event_id", "concat('m', id % 70, '_', 2017 + id % 3) AS marker_year",
+        "cast(id * id % 168 AS int) AS whour", "1L AS count").write.parquet(str(tmp_path / "parking_turnover.parquet"))
+    monkeypatch.setattr(kmedoids, "_band_limits", lambda *_: pytest.fail("profiles were dealt out to bands"))
+    assert getattr(profile_plans, job)(spark, str(tmp_path)).count() > 0
