@@ -218,7 +218,8 @@ def test_clean_names():
     assert panel_name("floor_space", "retail") == "m2_retail"
 
 
-@pytest.mark.parametrize("job", ["kmedoids_fit_sampled_from_tables", "profile_clustering_run"])
+@pytest.mark.parametrize("job", ["kmedoids_fit_sampled_from_tables", "profile_clustering_run",
+                                 "profile_cluster_predict_from_tables"])
 def test_profiles_stay_in_place_when_candidates_are_few(spark, tmp_path, monkeypatch, job):
     spark.range(4000).selectExpr(
         "cast(id AS string) AS event_id", "concat('m', id % 70, '_', 2017 + id % 3) AS marker_year",
