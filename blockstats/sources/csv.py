@@ -21,8 +21,8 @@ from blockstats.operators.numbering import row_numbers
 from blockstats.session import ship_package
 
 NA = "NA"
-# Block in which a file is parsed; a row must fit in one.
-BLOCK_BYTES = 32 << 20
+# Block in which a file is parsed. Where a row does not fit, parsing goes on from there in larger blocks.
+BLOCK_BYTES, MOST_BLOCK_BYTES = 1 << 20, 1 << 30
 
 
 def _field(c: str, dtype: T.DataType) -> Column:
@@ -86,18 +86,31 @@ def csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     ship_package(spark)
     places = [f"c{i}" for i in range(len(columns))]
 
+    def read(stream, done: int, block: int):
+        return pacsv.open_csv(
+            stream,
+            pacsv.ReadOptions(column_names=places, skip_rows_after_names=1 + done, block_size=block, use_threads=False),
+            pacsv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False),
+            pacsv.ConvertOptions(column_types={c: pa.string() for c in places}, null_values=[NA],
+                                 strings_can_be_null=True, quoted_strings_can_be_null=False))
+
     def parse(batches):
         for batch in batches:
             for file in batch.column(0).to_pylist():
                 uri = "file://" + file[len("file:"):] if re.match("file:/(?!/)", file) else file
                 system, name = pafs.FileSystem.from_uri(quote(uri, safe=":/"))
-                with system.open_input_stream(name) as stream:
-                    yield from pacsv.open_csv(
-                        stream,
-                        pacsv.ReadOptions(column_names=places, skip_rows_after_names=1, block_size=BLOCK_BYTES),
-                        pacsv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False),
-                        pacsv.ConvertOptions(column_types={c: pa.string() for c in places}, null_values=[NA],
-                                             strings_can_be_null=True, quoted_strings_can_be_null=False))
+                done, block = 0, BLOCK_BYTES
+                while block:
+                    try:
+                        with system.open_input_stream(name) as stream:
+                            for rows in read(stream, done, block):
+                                done += rows.num_rows
+                                yield rows
+                        block = 0
+                    except pa.ArrowInvalid as error:
+                        if "straddling" not in str(error) or block >= MOST_BLOCK_BYTES:
+                            raise
+                        block *= 8
 
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path")
     return files.mapInArrow(parse, ", ".join(f"{c} string" for c in places)).toDF(*columns)

@@ -63,3 +63,11 @@ def test_a_value_with_a_line_break_is_text(spark):
 
     rows = spark.createDataFrame([("5\n", "true\n", " \n", "5 ", "T")], "a string, b string, c string, d string, e string")
     assert [f.dataType.simpleString() for f in infer_types(rows)] == ["string", "string", "string", "bigint", "boolean"]
+
+
+def test_csv_rows_larger_than_a_block(spark, tmp_path):
+    rows = [(k, "x\n" * (20_000_000 if k == 3000 else 700)) for k in range(4000)]
+    with open(tmp_path / "long.csv", "w") as file:
+        file.write('"k","text"\n' + "".join(f'{k},"{text}"\n' for k, text in rows))
+    got = csv_scan(spark, str(tmp_path / "long.csv"), "k bigint, text string").selectExpr("k", "length(text) AS n").collect()
+    assert [tuple(r) for r in got] == [(k, len(text)) for k, text in rows]
