@@ -9,6 +9,8 @@ import datetime
 import hashlib
 import os
 import random
+import re
+import time
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from blockstats.llm import bpe, cotraining, digest_index, line_dedup, mixing, ngram_join, passage_dedup, \
     quality_rules, similar_sets, url_lists, web_archive
+from blockstats.llm.tables import stored
 from blockstats.session import fresh_path
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, digest string"
@@ -336,6 +339,19 @@ def test_columns_with_the_operators_own_names_stay(spark):
         assert {tuple(r[n] for n in names) for r in result.collect()} == {("x",) * len(names)}
 
 
+def test_storing_a_table_leaves_no_shuffled_data(spark):
+    def shuffled():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+
+    before = shuffled()
+    stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "sevens")
+    end = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert shuffled() <= before
+
+
 def test_a_filter_is_collected_as_packed_bits(spark):
     size = 1 << 20
     bits = spark.range(0, size, 3).selectExpr("id AS bit").union(spark.range(9).selectExpr("id * 3 AS bit"))
