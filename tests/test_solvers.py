@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -93,6 +94,18 @@ def test_pairs_skipped_by_the_bound_are_not_near():
     assert sorted(zip(i, j, distance)) == sorted((a, b, d[a, b]) for a, b in np.argwhere(d < within[:, None]))
 
 
+@pytest.mark.parametrize("low, high", [(0, 9), (0, 30_000), (0, 2**40), (-50, 50)])
+def test_distances_are_exact_and_need_little_memory(low, high):
+    rng = np.random.default_rng(5)
+    x, c = rng.integers(low, high, (300, 168)), rng.integers(low, high, (400, 168))
+    tracemalloc.start()
+    got = l1_matrix(x, c)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (got == [np.abs(c - row).sum(axis=1) for row in x]).all()
+    assert peak < 8_000_000  # the differences of all pairs would take 161 MB
+
+
 def test_kmedoids_no_single_swap_improves(spark):
     rng = np.random.default_rng(3)
     x = rng.integers(0, 9, size=(25, 4))
