@@ -9,6 +9,9 @@ from blockstats.functions import ratio
 from blockstats.plans.profiles import area_key, distinct_events
 from blockstats.sources.tables import TURNOVER_COLUMNS, read_table
 
+# What one task counts at a time, so that its memory stays the same however many events there are.
+EVENTS_OF_A_TASK = 200_000
+
 
 def area_overstay_trend(events: DataFrame) -> DataFrame:
     """Events, overstays and their shares per area and month; ``month_share`` is of all areas' overstays.
@@ -27,14 +30,19 @@ def area_peak_occupancy(events: DataFrame) -> DataFrame:
     """The most vehicles parked at once in each area and day, at the earliest arrival that reaches it.
 
     Arrivals and departures become steps of a count. Each day's steps are summed on their own, on top of
-    what the days before left parked, so no task sorts more than one area's day.
+    what the days before left parked, so no task sorts more than one area's day at a time. The events are
+    dealt out to more tasks as they grow in number, first by event and then by area and day.
     """
-    stays = distinct_events(events.where(F.col("departure_time") > F.col("arrival_time")),
-                            ["area", "arrival_time", "departure_time"]).withColumn("area", area_key())
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, events.count() // EVENTS_OF_A_TASK + 1)
+    known = events.where(F.col("departure_time") > F.col("arrival_time")).select("event_id", "area", "arrival_time", "departure_time")
+    stays = distinct_events(known.repartition(tasks, "event_id"), ["area", "arrival_time", "departure_time"]) \
+        .withColumn("area", area_key())
     steps = stays.select("area", F.explode(F.array(
         F.struct(F.col("arrival_time").alias("at"), F.lit(1).alias("step")),
-        F.struct(F.col("departure_time").alias("at"), F.lit(-1).alias("step")))).alias("s")).select("area", "s.*")
-    moments = steps.groupBy("area", F.to_date("at").alias("date"), "at").agg(
+        F.struct(F.col("departure_time").alias("at"), F.lit(-1).alias("step")))).alias("s")) \
+        .select("area", F.to_date("s.at").alias("date"), "s.*") \
+        .where("area is not null and date is not null").repartition(tasks, "area", "date")
+    moments = steps.groupBy("area", "date", "at").agg(
         F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("arrivals"))
     days = moments.groupBy("area", "date").agg(F.sum("step").alias("change"))
     earlier = F.sum("change").over(Window.partitionBy("area").orderBy("date").rowsBetween(Window.unboundedPreceding, -1))

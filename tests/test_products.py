@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from blockstats.operators.kmedoids import l1_matrix
-from blockstats.plans import census, layers, profiles, report
+from blockstats.plans import census, layers, occupancy, profiles, report
 from blockstats.sources import catalog
 
 FOLDERS = ["sf0.001", "odd"]
@@ -115,3 +115,15 @@ def test_interpolated_trend_stays_near_exact_fits(spark, tables):
     approx = report.parking_trend_interpolated_from_tables(spark, tables).toPandas()
     assert len(exact) == len(approx)
     assert sorted(exact.columns) == sorted(approx.columns)
+
+
+def test_busiest_moments_are_dealt_out_by_the_number_of_events(spark, monkeypatch):
+    events = spark.sql("""
+        SELECT concat('e', id) AS event_id, concat('Area ', id % 3) AS area,
+               timestamp_ntz'2019-01-01 08:00:00' + make_dt_interval(id % 5, id % 7) AS arrival_time,
+               timestamp_ntz'2019-01-01 12:00:00' + make_dt_interval(id % 5, id % 7) AS departure_time FROM range(300)""")
+    whole = sorted(occupancy.area_peak_occupancy(events).collect())
+    monkeypatch.setattr(occupancy, "EVENTS_OF_A_TASK", 10)
+    dealt = occupancy.area_peak_occupancy(events)
+    assert dealt.rdd.getNumPartitions() == 31
+    assert sorted(dealt.collect()) == whole and len(whole) == 15
