@@ -76,6 +76,23 @@ def test_kmedoids_candidate_blocks_agree_with_one_block(spark):
     assert whole.medoid_ids == blocked.medoid_ids
 
 
+def test_many_candidates_are_not_all_compared_in_each_pass(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 30, size=(6, 4))[rng.integers(0, 6, 60)] + rng.integers(0, 6, size=(60, 4))
+    compared, changes = [], kmedoids._Search._changes
+
+    def counted(self, candidates, *args, **kwargs):
+        compared.append(candidates.selectExpr("sum(size(ids))").first()[0])
+        return changes(self, candidates, *args, **kwargs)
+
+    monkeypatch.setattr(kmedoids._Search, "_changes", counted)
+    result = kmedoids_fit(_profiles(spark, x), 4, block_size=6)
+    med, cost = _pam_reference(x, 4)
+    assert ([int(m[1:]) for m in result.medoid_ids], result.cost) == (med, cost)
+    assert result.swaps > 1
+    assert sum(compared) < 60 * (3 + result.swaps + 1) * 0.8
+
+
 def test_kmedoids_with_repeated_profiles_and_few_rows(spark):
     x = np.array([[5, 0, 1]] * 4 + [[0, 9, 9]] * 3)
     result = kmedoids_fit(_profiles(spark, x), 4, block_size=2)
